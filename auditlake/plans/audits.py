@@ -10,6 +10,7 @@ from auditlake.operators import fairness as fair
 from auditlake.operators import metrics as met
 from auditlake.operators.features import score_to_flag
 from auditlake.operators.linear import load_linear_models, margin
+from auditlake.plans import common
 from auditlake.plans.common import fixed_scores, model_rows, silver
 from auditlake.sources.tables import read_table
 
@@ -137,3 +138,147 @@ def fpr_wilson_intervals(spark: SparkSession, data_dir: str, model_id: str = MOD
 
 def incumbent_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return fair.cutoff_sweep(silver(spark, data_dir))
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL for the audits (DuckDB).
+
+def _rates_sql(prefix: str = "") -> str:
+    return (f"CASE WHEN {prefix}fp + {prefix}tn = 0 THEN 0.0 ELSE {prefix}fp / ({prefix}fp + {prefix}tn) END,"
+            f" CASE WHEN {prefix}fn + {prefix}tp = 0 THEN 0.0 ELSE {prefix}fn / ({prefix}fn + {prefix}tp) END")
+
+
+_COUNTS = """count(*) AS n,
+  count(*) FILTER (WHERE is_violent_recid = 0 AND {p} = 0) AS tn,
+  count(*) FILTER (WHERE is_violent_recid = 0 AND {p} = 1) AS fp,
+  count(*) FILTER (WHERE is_violent_recid = 1 AND {p} = 0) AS fn,
+  count(*) FILTER (WHERE is_violent_recid = 1 AND {p} = 1) AS tp"""
+
+_ROUNDED_RATES = """round_even(CASE WHEN fp + tn = 0 THEN 0.0 ELSE fp / (fp + tn) END * 1000, 0) / 1000 AS fpr,
+  round_even(CASE WHEN fn + tp = 0 THEN 0.0 ELSE fn / (fn + tp) END * 1000, 0) / 1000 AS fnr"""
+
+INCUMBENT_FAIRNESS_AUDIT_SQL = "WITH " + common.SILVER_CTE + """,
+counts AS (SELECT race, """ + _COUNTS.format(p="CASE WHEN v_decile_score >= 5 THEN 1 ELSE 0 END") + """
+           FROM silver GROUP BY race),
+rates AS (SELECT race, n, tn, fp, fn, tp, """ + _ROUNDED_RATES + """ FROM counts)
+SELECT *, CAST(row_number() OVER (ORDER BY fpr DESC, race ASC NULLS LAST) AS INTEGER) AS rank FROM rates"""
+
+FIXED_MODEL_SCORES_SQL = "WITH " + common.fixed_scores_cte() + """
+SELECT id, is_violent_recid, race, margin, probability, prediction FROM scored"""
+
+GROUP_CONFUSION_SQL = "WITH " + common.fixed_scores_cte() + """
+SELECT race, """ + _COUNTS.format(p="prediction") + " FROM scored GROUP BY race"
+
+MODEL_FAIRNESS_AUDIT_SQL = "WITH " + common.fixed_scores_cte() + """,
+counts AS (SELECT race, """ + _COUNTS.format(p="prediction") + """ FROM scored GROUP BY race),
+rates AS (SELECT race, n, """ + _ROUNDED_RATES + """ FROM counts)
+SELECT *, CAST(row_number() OVER (ORDER BY fpr DESC, race ASC NULLS LAST) AS INTEGER) AS rank FROM rates"""
+
+FPR_DISPARITY_SQL = "WITH " + common.fixed_scores_cte() + """,
+counts AS (SELECT race, """ + _COUNTS.format(p="prediction") + """ FROM scored GROUP BY race),
+rates AS (SELECT race, CASE WHEN fp + tn = 0 THEN 0.0 ELSE fp / (fp + tn) END AS fpr FROM counts),
+base AS (SELECT max(fpr) FILTER (WHERE race = 'Birch') AS baseline_fpr FROM rates)
+SELECT race, fpr, baseline_fpr, CASE WHEN baseline_fpr <> 0 THEN fpr / baseline_fpr END AS fpr_ratio
+FROM rates CROSS JOIN base"""
+
+_AUC_BODY = """,
+dist AS (SELECT {g} margin AS s, count(*) FILTER (WHERE is_violent_recid = 1) AS pos,
+                count(*) FILTER (WHERE is_violent_recid = 0) AS neg
+         FROM scored GROUP BY ALL),
+cum AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY {pg} ORDER BY s
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM dist),
+res AS (SELECT {g} CAST(sum(pos) AS BIGINT) AS n_pos, CAST(sum(neg) AS BIGINT) AS n_neg,
+               sum(pos * (2 * below + neg)) AS twice FROM cum GROUP BY ALL)"""
+
+ROC_AUC_SQL = "WITH " + common.fixed_scores_cte() + _AUC_BODY.format(g="", pg="1") + """
+SELECT 'fixed_lr_a' AS model_id, n_pos, n_neg,
+       CASE WHEN n_pos > 0 AND n_neg > 0 THEN twice / (2.0 * n_pos * n_neg) END AS roc_auc FROM res"""
+
+GROUP_AUC_SQL = "WITH " + common.fixed_scores_cte() + _AUC_BODY.format(g="race,", pg="race") + """
+SELECT race, n_pos, n_neg,
+       CASE WHEN n_pos > 0 AND n_neg > 0 THEN twice / (2.0 * n_pos * n_neg) END AS roc_auc FROM res"""
+
+F1_SCORE_SQL = "WITH " + common.fixed_scores_cte() + """,
+c AS (SELECT """ + _COUNTS.format(p="prediction") + """ FROM scored)
+SELECT 'fixed_lr_a' AS model_id, tp, fp, fn, tn,
+  CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+  CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall,
+  CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1 FROM c"""
+
+FAIRNESS_INCUMBENT_VS_MODEL_SQL = "WITH " + common.fixed_scores_cte() + """,
+c AS (SELECT race, count(*) AS n,
+  count(*) FILTER (WHERE is_violent_recid = 0 AND prediction = 0) AS m_tn,
+  count(*) FILTER (WHERE is_violent_recid = 0 AND prediction = 1) AS m_fp,
+  count(*) FILTER (WHERE is_violent_recid = 1 AND prediction = 0) AS m_fn,
+  count(*) FILTER (WHERE is_violent_recid = 1 AND prediction = 1) AS m_tp,
+  count(*) FILTER (WHERE is_violent_recid = 0 AND v_decile_score < 5) AS i_tn,
+  count(*) FILTER (WHERE is_violent_recid = 0 AND v_decile_score >= 5) AS i_fp,
+  count(*) FILTER (WHERE is_violent_recid = 1 AND v_decile_score < 5) AS i_fn,
+  count(*) FILTER (WHERE is_violent_recid = 1 AND v_decile_score >= 5) AS i_tp
+  FROM scored GROUP BY race)
+SELECT race, n,
+  round_even(CASE WHEN m_fp + m_tn = 0 THEN 0.0 ELSE m_fp / (m_fp + m_tn) END * 1000, 0) / 1000 AS model_fpr,
+  round_even(CASE WHEN m_fn + m_tp = 0 THEN 0.0 ELSE m_fn / (m_fn + m_tp) END * 1000, 0) / 1000 AS model_fnr,
+  round_even(CASE WHEN i_fp + i_tn = 0 THEN 0.0 ELSE i_fp / (i_fp + i_tn) END * 1000, 0) / 1000 AS incumbent_fpr,
+  round_even(CASE WHEN i_fn + i_tp = 0 THEN 0.0 ELSE i_fn / (i_fn + i_tp) END * 1000, 0) / 1000 AS incumbent_fnr
+FROM c"""
+
+THRESHOLD_SWEEP_SQL = "WITH " + common.fixed_scores_cte() + """,
+t AS (SELECT k / 20.0 AS threshold, ln((k / 20.0) / (1 - k / 20.0)) AS cut FROM range(1, 20) r(k)),
+c AS (SELECT race, threshold, count(*) AS n,
+  count(*) FILTER (WHERE is_violent_recid = 0 AND margin >= cut) AS fp,
+  count(*) FILTER (WHERE is_violent_recid = 0 AND margin < cut) AS tn,
+  count(*) FILTER (WHERE is_violent_recid = 1 AND margin < cut) AS fn,
+  count(*) FILTER (WHERE is_violent_recid = 1 AND margin >= cut) AS tp
+  FROM scored CROSS JOIN t GROUP BY race, threshold)
+SELECT race, threshold, n,
+  CASE WHEN fp + tn = 0 THEN 0.0 ELSE fp / (fp + tn) END AS fpr,
+  CASE WHEN fn + tp = 0 THEN 0.0 ELSE fn / (fn + tp) END AS fnr,
+  (fp + tp) / n AS selection_rate FROM c"""
+
+PPV_BY_GROUP_SQL = "WITH " + common.fixed_scores_cte() + """,
+c AS (SELECT race, """ + _COUNTS.format(p="prediction") + """ FROM scored GROUP BY race)
+SELECT race, n, fp + tp AS n_flagged, CASE WHEN fp + tp > 0 THEN tp / (fp + tp) END AS ppv,
+       (fn + tp) / n AS base_rate FROM c"""
+
+DISPARATE_IMPACT_SQL = "WITH " + common.fixed_scores_cte() + """,
+c AS (SELECT race, count(*) AS n, count(*) FILTER (WHERE prediction = 1) / count(*) AS selection_rate
+      FROM scored GROUP BY race)
+SELECT race, n, selection_rate,
+  CASE WHEN max(selection_rate) OVER () <> 0 THEN selection_rate / max(selection_rate) OVER () END
+    AS impact_ratio FROM c"""
+
+INTERSECTIONAL_FAIRNESS_SQL = "WITH " + common.fixed_scores_cte() + """,
+c AS (SELECT race, sex_binary, """ + _COUNTS.format(p="prediction") + """ FROM scored GROUP BY race, sex_binary)
+SELECT race, sex_binary, n, fp, tn, fn, tp, """ + _ROUNDED_RATES + " FROM c"
+
+CALIBRATION_BY_GROUP_SQL = "WITH " + common.fixed_scores_cte() + """,
+b AS (SELECT *, CAST((SELECT count(*) FROM range(1, 10) r(k) WHERE margin >= ln(k / (10.0 - k))) AS INTEGER)
+        AS bin FROM scored)
+SELECT race, bin, count(*) AS n, avg(probability) AS mean_probability,
+       avg(CASE WHEN is_violent_recid = 1 THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM b GROUP BY race, bin"""
+
+DECILE_OUTCOME_RATES_SQL = "WITH " + common.SILVER_CTE + """
+SELECT race, v_decile_score, count(*) AS n, count(*) FILTER (WHERE is_violent_recid = 1) AS n_positive,
+       count(*) FILTER (WHERE is_violent_recid = 1) / count(*) AS observed_rate
+FROM silver GROUP BY race, v_decile_score"""
+
+FPR_WILSON_INTERVALS_SQL = "WITH " + common.fixed_scores_cte() + """,
+c AS (SELECT race, """ + _COUNTS.format(p="prediction") + """ FROM scored GROUP BY race),
+z AS (SELECT race, fp + tn AS m, fp, CAST(fp AS DOUBLE) / (fp + tn) AS f, 1.959963984540054 AS z FROM c),
+w AS (SELECT *, (f + z * z / (2 * m)) / (1 + z * z / m) AS centre,
+             z * sqrt(f * (1 - f) / m + z * z / (4 * m * m)) / (1 + z * z / m) AS half FROM z)
+SELECT race, m AS n_negative, fp, CASE WHEN m > 0 THEN f END AS fpr,
+       CASE WHEN m > 0 THEN centre - half END AS lower, CASE WHEN m > 0 THEN centre + half END AS upper
+FROM w"""
+
+INCUMBENT_CUTOFF_SWEEP_SQL = "WITH " + common.SILVER_CTE + """,
+c AS (SELECT race, CAST(k AS INTEGER) AS cutoff, count(*) AS n,
+  count(*) FILTER (WHERE is_violent_recid = 0 AND v_decile_score >= k) AS fp,
+  count(*) FILTER (WHERE is_violent_recid = 0 AND v_decile_score < k) AS tn,
+  count(*) FILTER (WHERE is_violent_recid = 1 AND v_decile_score < k) AS fn,
+  count(*) FILTER (WHERE is_violent_recid = 1 AND v_decile_score >= k) AS tp
+  FROM silver CROSS JOIN range(1, 11) r(k) GROUP BY race, k)
+SELECT race, cutoff, n, CASE WHEN fp + tn = 0 THEN 0.0 ELSE fp / (fp + tn) END AS fpr,
+  CASE WHEN fn + tp = 0 THEN 0.0 ELSE fn / (fn + tp) END AS fnr, (fp + tp) / n AS selection_rate FROM c"""

@@ -46,3 +46,63 @@ def report(name: str, df: DataFrame) -> list:
     rows = df.collect()
     log.info("%s: %s", name, [r.asDict() for r in rows])
     return rows
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).  These
+# restate the jobs above as plain SQL so tests can compare the two.
+
+SILVER_CTE = """silver AS (
+  SELECT id, is_violent_recid, v_decile_score, race, age, sex, age_cat, juv_fel_count,
+         juv_misd_count, priors_count14, c_charge_degree
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY id ORDER BY is_violent_recid NULLS LAST, v_decile_score NULLS LAST,
+          race NULLS LAST, age NULLS LAST, sex NULLS LAST, age_cat NULLS LAST,
+          juv_fel_count NULLS LAST, juv_misd_count NULLS LAST, priors_count14 NULLS LAST,
+          c_charge_degree NULLS LAST) AS rn
+        FROM screenings
+        WHERE is_violent_recid IS NOT NULL AND v_decile_score BETWEEN 1 AND 10)
+  WHERE rn = 1)"""
+
+GOLD_CTE = SILVER_CTE + """,
+gold AS (
+  SELECT id, is_violent_recid, v_decile_score, race, age, priors_count14, juv_fel_count,
+         juv_misd_count,
+         CASE WHEN juv_fel_count + juv_misd_count > 0 THEN 1 ELSE 0 END AS is_juvenile_offender,
+         CAST(priors_count14 AS DOUBLE)
+           / CAST(greatest(coalesce(least(age - 18, 14), 14), 1) AS DOUBLE) AS prior_crime_density,
+         CASE WHEN priors_count14 > 3 THEN 1 ELSE 0 END AS high_prior_count,
+         CASE WHEN c_charge_degree = 'F' THEN 2 WHEN c_charge_degree = 'M' THEN 1 ELSE 0 END
+           AS charge_severity_score,
+         CASE WHEN sex = 'Male' THEN 1 ELSE 0 END AS sex_binary
+  FROM silver)"""
+
+MODEL_ROWS_CTE = GOLD_CTE + """,
+model_rows AS (
+  SELECT * FROM gold
+  WHERE age IS NOT NULL AND priors_count14 IS NOT NULL AND juv_fel_count IS NOT NULL
+    AND juv_misd_count IS NOT NULL AND prior_crime_density IS NOT NULL)"""
+
+
+def linear_margin_sql(prefix: str, features: list[str] = C.FEATURES) -> str:
+    """SQL margin over a row joined with a pivoted model row ``<prefix>``: intercept plus terms in order."""
+    terms = [f"{prefix}.w_{f} * ((CAST({f} AS DOUBLE) - {prefix}.c_{f}) / {prefix}.s_{f})" for f in features]
+    return f"{prefix}.b0 + " + " + ".join(terms)
+
+
+def pivoted_model_cte(model_id: str, name: str = "mdl", features: list[str] = C.FEATURES) -> str:
+    cols = ["max(intercept) AS b0", "max(threshold) AS thr"]
+    for f in features:
+        for short, col in (("w", "weight"), ("c", "center"), ("s", "scale")):
+            cols.append(f"max(CASE WHEN feature = '{f}' THEN {col} END) AS {short}_{f}")
+    return (f"{name} AS (SELECT " + ", ".join(cols)
+            + f" FROM risk_models WHERE model_id = '{model_id}')")
+
+
+def fixed_scores_cte(model_id: str = C.DEFAULT_MODEL_ID) -> str:
+    return MODEL_ROWS_CTE + ",\n" + pivoted_model_cte(model_id) + """,
+margins AS (SELECT r.*, """ + linear_margin_sql("mdl") + """ AS margin, mdl.thr
+            FROM model_rows r CROSS JOIN mdl),
+scored AS (SELECT *, 1.0 / (1.0 + exp(-margin)) AS probability,
+                  CASE WHEN 1.0 / (1.0 + exp(-margin)) >= thr THEN 1 ELSE 0 END AS prediction
+           FROM margins)"""

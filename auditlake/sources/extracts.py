@@ -64,15 +64,17 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
-def field_value(fields: Column, i: int) -> Column:
-    """The i-th (0-based) field as clean text, NULL when empty or a missing-value token."""
-    t = F.trim(F.element_at(fields, i + 1))
-    closed = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    body = (F.when(closed, F.regexp_replace(t.substr(F.lit(2), F.length(t) - 2), '""', '"'))
-            .when(t.startswith('"'), F.regexp_replace(t.substr(F.lit(2), F.length(t)), '""', '"'))
-            .otherwise(t))
-    v = F.trim(body)
-    return F.when(~v.isin(*MISSING_TOKENS), v)
+def field_value(raw: Column) -> Column:
+    """One raw field as clean text, NULL when empty or a missing-value token.
+
+    ``raw`` should be a column reference (the trimmed field), since it is used
+    several times in the expression.
+    """
+    closed = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    body = (F.when(closed, F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"'))
+            .when(raw.startswith('"'), F.regexp_replace(raw.substr(F.lit(2), F.length(raw)), '""', '"'))
+            .otherwise(raw))
+    return F.trim(body)
 
 
 def typed(value: Column, spark_type: str) -> Column:
@@ -112,12 +114,22 @@ def classify_lines(extracts: DataFrame) -> DataFrame:
 
 
 def to_bronze(valid: DataFrame) -> DataFrame:
-    """Typed bronze rows from valid lines: source file, line number and the 25 named fields."""
-    fields = F.col("fields")
-    cols = [F.col("file_name").alias("source_file"), F.col("line_no")]
+    """Typed bronze rows from valid lines: source file, line number and the 25 named fields.
+
+    Three projections (raw field, clean text, typed value) so each field is
+    trimmed, unquoted and parsed once.
+    """
+    n = len(BRONZE_NAMES)
+    raw = valid.select(F.col("file_name").alias("source_file"), "line_no",
+                       *[F.trim(F.element_at("fields", i + 1)).alias(f"_r{i}") for i in range(n)])
+    text = raw.select("source_file", "line_no",
+                      *[field_value(F.col(f"_r{i}")).alias(f"_x{i}") for i in range(n)])
+    cols = []
     for i, name in enumerate(BRONZE_NAMES):
-        cols.append(typed(field_value(fields, i), BRONZE_TYPES.get(name, "string")).alias(name))
-    return valid.select(*cols)
+        x = F.col(f"_x{i}")
+        present = F.when(~x.isin(*MISSING_TOKENS), x)
+        cols.append(typed(present, BRONZE_TYPES.get(name, "string")).alias(name))
+    return text.select("source_file", "line_no", *cols)
 
 
 def ingest_extracts(extracts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -42,38 +42,46 @@ def first_arrivals(requests: DataFrame, key: str = "request_id") -> DataFrame:
     return best.select(key, *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
-def _parsed_number(text: Column, whole: bool) -> tuple[Column, Column]:
-    """(is valid, value) for one field's text."""
-    t = trim_ws(text)
-    looks = t.rlike(DECIMAL_NUMBER)
-    if whole:
-        dec = t.try_cast("decimal(38,18)")
-        ok = looks & dec.isNotNull() & (dec == F.floor(dec)) & dec.between(INT_MIN, INT_MAX)
-        return F.coalesce(ok, F.lit(False)), dec.cast("int")
-    dbl = t.try_cast("double")
-    ok = looks & dbl.isNotNull() & ~F.isnan(dbl) & (F.abs(dbl) < float("inf"))
-    return F.coalesce(ok, F.lit(False)), dbl
-
-
 def validate_requests(arrivals: DataFrame, body: str = "body") -> DataFrame:
-    """Adds ``error`` (NULL when valid) and the nine parsed inputs (NULL on rejected rows)."""
+    """Adds ``error`` (NULL when valid) and the nine parsed inputs (NULL on rejected rows).
+
+    Each step is its own projection over named columns (parse, trim, number,
+    checks), so every parse, regular expression and cast runs once per row
+    and field.
+    """
     b = F.col(body)
-    keys = F.json_object_keys(b)
-    is_object = keys.isNotNull() & F.rtrim(b).endswith("}")
-    parsed = F.from_json(b, _TEXT_SCHEMA)
-    checks = {}
-    for f in REQUEST_FIELDS:
-        ok, value = _parsed_number(parsed[f], whole=f not in FLOAT_FIELDS)
-        checks[f] = (F.array_contains(keys, f), ok, value)
-    error = F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_object"))
-    for f in REQUEST_FIELDS:
-        error = error.when(~checks[f][0], F.lit(f"missing:{f}"))
-    for f in REQUEST_FIELDS:
-        error = error.when(~checks[f][1], F.lit(f"invalid:{f}"))
-    with_error = arrivals.withColumn("error", error)
+    fields = list(enumerate(REQUEST_FIELDS))
+    parsed = arrivals.select(
+        "*", F.json_object_keys(b).alias("_keys"), F.from_json(b, _TEXT_SCHEMA).alias("_text"),
+        F.rtrim(b).endswith("}").alias("_closed"))
+    trimmed = parsed.select("*", *[trim_ws(F.col(f"_text.{f}")).alias(f"_t{j}") for j, f in fields])
+    numbers = trimmed.select("*", *[
+        F.when(F.col(f"_t{j}").rlike(DECIMAL_NUMBER), F.col(f"_t{j}")).try_cast("double").alias(f"_d{j}")
+        for j, _ in fields])
+    checks = []
+    for j, f in fields:
+        d = F.col(f"_d{j}")
+        ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < float("inf"))
+        if f not in FLOAT_FIELDS:
+            ok = ok & (d == F.floor(d)) & d.between(INT_MIN, INT_MAX)
+        checks += [F.coalesce(F.array_contains("_keys", f), F.lit(False)).alias(f"_has{j}"),
+                   F.coalesce(ok, F.lit(False)).alias(f"_ok{j}")]
+    checked = numbers.select("*", *checks)
+    is_object = F.col("_keys").isNotNull() & F.coalesce(F.col("_closed"), F.lit(False))
+    error = F.when(~is_object, F.lit("not_object"))
+    for j, f in fields:
+        error = error.when(~F.col(f"_has{j}"), F.lit(f"missing:{f}"))
+    for j, f in fields:
+        error = error.when(~F.col(f"_ok{j}"), F.lit(f"invalid:{f}"))
+    with_error = checked.withColumn("error", error)
+
+    def value(j: int, f: str) -> Column:
+        d = F.col(f"_d{j}")
+        return d if f in FLOAT_FIELDS else d.cast("int")
+
     return with_error.select(
         *arrivals.columns, "error",
-        *[F.when(F.col("error").isNull(), checks[f][2]).alias(f) for f in REQUEST_FIELDS])
+        *[F.when(F.col("error").isNull(), value(j, f)).alias(f) for j, f in fields])
 
 
 def validated_requests(requests: DataFrame) -> DataFrame:
