@@ -15,6 +15,7 @@ from auditlake import config as C
 from auditlake.operators import features as feat
 from auditlake.operators import profiling as prof
 from auditlake.operators.cleaning import silver_table
+from auditlake.plans import common
 from auditlake.plans.common import log, report, screenings
 from auditlake.sources.extracts import ingest_extracts
 from auditlake.sources.tables import read_table
@@ -157,3 +158,11 @@ def silver_merge_extract(spark: SparkSession, data_dir: str, root: str | None =
     store.write(merge_extract_into_silver(store.read("silver"), store.read("bronze")), "silver")
     return store.read("silver")
 
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL for the layer contents (DuckDB).
+
+SILVER_BUILD_SQL = "WITH " + common.SILVER_CTE + "\nSELECT * FROM silver"
+
+GOLD_BUILD_SQL = "WITH " + common.GOLD_CTE + "\nSELECT * FROM gold"

@@ -19,6 +19,7 @@ from auditlake.operators import linear as lin
 from auditlake.operators import metrics as met
 from auditlake.operators import split as spl
 from auditlake.operators import training as tr
+from auditlake.plans import common
 from auditlake.plans.common import fixed_model, gold, log, report
 from auditlake.sources.requests import validated_requests
 from auditlake.sources.tables import read_table
@@ -252,3 +253,62 @@ def score_requests_trained_model(spark: SparkSession, data_dir: str, root: str |
     stored.filter(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
     log.info("scoring requests with logistic run %s", run_id)
     return score_with_pipeline(model, stored.filter(F.col("error").isNull()))
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL for the preparation and fixed-model explanation jobs (DuckDB).
+
+_FEATURE_LIST = ", ".join(f"CAST({f} AS DOUBLE)" for f in C.FEATURES)
+
+ASSEMBLE_FEATURES_SQL = "WITH " + common.MODEL_ROWS_CTE + f"""
+SELECT id, is_violent_recid, race, [{_FEATURE_LIST}] AS features FROM model_rows"""
+
+SPLIT_CTE = common.MODEL_ROWS_CTE + """,
+hashed AS (SELECT *, md5('42:' || CAST(id AS VARCHAR)) AS h FROM model_rows),
+classes AS (SELECT is_violent_recid, count(*) AS n_c FROM hashed GROUP BY 1),
+totals AS (SELECT *, sum(n_c) OVER () AS n, CAST(ceil(0.2 * sum(n_c) OVER ()) AS BIGINT) AS t FROM classes),
+base AS (SELECT *, (t * n_c) // n AS q0, (t * n_c) % n AS rem FROM totals),
+quotas AS (SELECT is_violent_recid, q0 + CASE WHEN row_number() OVER (ORDER BY rem DESC, is_violent_recid)
+                  <= t - sum(q0) OVER () THEN 1 ELSE 0 END AS quota FROM base),
+ranked AS (SELECT hashed.*, row_number() OVER (PARTITION BY is_violent_recid ORDER BY h, id) AS rk FROM hashed),
+split_rows AS (SELECT ranked.*, CASE WHEN rk <= quota THEN 'test' ELSE 'train' END AS split
+               FROM ranked JOIN quotas USING (is_violent_recid))"""
+
+STRATIFIED_SPLIT_SQL = "WITH " + SPLIT_CTE + "\nSELECT id, is_violent_recid, race, split FROM split_rows"
+
+SPLIT_SUMMARY_SQL = "WITH " + SPLIT_CTE + """
+SELECT split, count(*) AS n_rows, count(*) FILTER (WHERE is_violent_recid = 1) AS n_positive,
+       round_even(count(*) FILTER (WHERE is_violent_recid = 1) / count(*) * 1000, 0) / 1000 AS positive_rate
+FROM split_rows GROUP BY split"""
+
+SCALER_FIT_SQL = "WITH " + SPLIT_CTE + "\n" + " UNION ALL ".join(
+    f"SELECT CAST({j + 1} AS INTEGER) AS position, '{f}' AS feature, avg(CAST({f} AS DOUBLE)) AS mean, "
+    f"CASE WHEN stddev_pop({f}) = 0 THEN 1.0 ELSE stddev_pop({f}) END AS scale "
+    f"FROM split_rows WHERE split = 'train'" for j, f in enumerate(C.FEATURES))
+
+BALANCED_WEIGHTS_SQL = "WITH " + SPLIT_CTE + """,
+c AS (SELECT is_violent_recid, count(*) AS n_class FROM split_rows WHERE split = 'train' GROUP BY 1)
+SELECT is_violent_recid, n_class, CAST(sum(n_class) OVER () AS DOUBLE) / (count(*) OVER () * n_class) AS weight
+FROM c"""
+
+
+def _attributions_sql() -> str:
+    z = {f: f"((CAST({f} AS DOUBLE) - mdl.c_{f}) / mdl.s_{f})" for f in C.FEATURES}
+    means = ", ".join(f"avg({z[f]}) AS m_{f}" for f in C.FEATURES)
+    base = "mdl.b0 + " + " + ".join(f"mdl.w_{f} * bg.m_{f}" for f in C.FEATURES)
+    rows = " UNION ALL ".join(
+        f"SELECT id, '{f}' AS feature, CAST({j + 1} AS INTEGER) AS position, CAST({f} AS DOUBLE) AS value, "
+        f"mdl.w_{f} * ({z[f]} - bg.m_{f}) AS contribution, {base} AS base_value "
+        f"FROM split_rows CROSS JOIN mdl CROSS JOIN bg WHERE split = 'test'"
+        for j, f in enumerate(C.FEATURES))
+    return ("WITH " + SPLIT_CTE + ",\n" + common.pivoted_model_cte(C.DEFAULT_MODEL_ID)
+            + f",\nbg AS (SELECT {means} FROM split_rows CROSS JOIN mdl WHERE split = 'train')\n" + rows)
+
+
+LINEAR_ATTRIBUTIONS_SQL = _attributions_sql()
+
+GLOBAL_IMPORTANCE_SQL = "WITH a AS (" + LINEAR_ATTRIBUTIONS_SQL + """),
+g AS (SELECT feature, position, avg(abs(contribution)) AS mean_abs_contribution,
+             avg(contribution) AS mean_contribution FROM a GROUP BY feature, position)
+SELECT feature, mean_abs_contribution, mean_contribution,
+       CAST(row_number() OVER (ORDER BY mean_abs_contribution DESC, position) AS INTEGER) AS rank FROM g"""
