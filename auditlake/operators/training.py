@@ -35,6 +35,17 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a training input at least one partition per core.
+
+    MLlib makes several passes over its input per iteration; a small table
+    stored as one file would otherwise be trained in a single task.  Inputs
+    that already have enough partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _double_literal(x: float) -> str:
     return f"CAST('{float(x)!r}' AS DOUBLE)"
 
@@ -66,7 +77,7 @@ def fit_logistic(train: DataFrame, scaler: DataFrame, weight_col: str = "weight"
                            regParam=1.0 / weight_sum, elasticNetParam=0.0, standardization=False,
                            fitIntercept=True, maxIter=max_iter, tol=tol),
     ]
-    return Pipeline(stages=stages).fit(train.withColumn(label, F.col(label).cast("double")))
+    return Pipeline(stages=stages).fit(spread(train.withColumn(label, F.col(label).cast("double"))))
 
 
 def logistic_as_linear(model: PipelineModel, scaler: DataFrame,
@@ -94,7 +105,7 @@ def fit_random_forest(train: DataFrame, weight_col: str = "weight", label: str =
               RandomForestClassifier(featuresCol="x", labelCol=label, weightCol=weight_col,
                                      numTrees=num_trees, maxDepth=max_depth,
                                      featureSubsetStrategy="sqrt", seed=seed, maxBins=max_bins)]
-    return Pipeline(stages=stages).fit(train.withColumn(label, F.col(label).cast("double")))
+    return Pipeline(stages=stages).fit(spread(train.withColumn(label, F.col(label).cast("double"))))
 
 
 def fit_gradient_boosting(train: DataFrame, label: str = C.LABEL, features: list[str] = C.FEATURES,
@@ -108,7 +119,7 @@ def fit_gradient_boosting(train: DataFrame, label: str = C.LABEL, features: list
     stages = [VectorAssembler(inputCols=features, outputCol="x"),
               GBTClassifier(featuresCol="x", labelCol=label, maxIter=rounds, stepSize=step,
                             maxDepth=max_depth, seed=seed, maxBins=max_bins, checkpointInterval=10)]
-    return Pipeline(stages=stages).fit(train.withColumn(label, F.col(label).cast("double")))
+    return Pipeline(stages=stages).fit(spread(train.withColumn(label, F.col(label).cast("double"))))
 
 
 def positive_probability(model: PipelineModel, df: DataFrame) -> DataFrame:

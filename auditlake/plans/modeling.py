@@ -23,7 +23,7 @@ from auditlake.plans import common
 from auditlake.plans.common import fixed_model, gold, log, report
 from auditlake.sources.requests import validated_requests
 from auditlake.sources.tables import read_table
-from auditlake.storage import fresh_run_dir
+from auditlake.storage import fresh_run_dir, materialize
 
 MODEL = C.DEFAULT_MODEL_ID
 
@@ -35,6 +35,11 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spl.stratified_split(feat.model_rows(gold(spark, data_dir)))
 
 
+def stored_split(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The split model rows written once under ``root`` for a run that reads them many times."""
+    return materialize(split_rows(spark, data_dir), f"{root}/split_rows")
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     g = gold(spark, data_dir)
     report("excluded_for_null_features", feat.excluded_feature_rows(g))
@@ -123,8 +128,8 @@ def _evaluate(scored: DataFrame, score_col: str) -> dict:
 
 def _logistic(spark: SparkSession, rows: DataFrame, runs: tr.RunLog) -> tuple:
     """Fit the balanced logistic model, log it, and store its background means beside it."""
-    train = weighted_train(rows).persist()
-    scaler = spl.scaler_fit(train)
+    train = weighted_train(rows)
+    scaler = materialize(spl.scaler_fit(train), f"{runs.root}/scaler")
     model = tr.fit_logistic(train, scaler)
     linear = tr.logistic_as_linear(model, scaler)
     test_scored = lin.score(_test(rows), linear)
@@ -134,14 +139,13 @@ def _logistic(spark: SparkSession, rows: DataFrame, runs: tr.RunLog) -> tuple:
     run_id = runs.log("logistic", params, {"roc_auc": metrics["roc_auc"], "f1": metrics["f1"]}, model)
     means = lin.background_means(_train(rows), linear)
     means.write.mode("overwrite").parquet(f"{runs.root}/models/{run_id}-background")
-    train.unpersist()
     return run_id, model, linear, metrics
 
 
 def train_logistic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fit the balanced L2 logistic regression and report its coefficients on the standardized scale."""
     runs = tr.RunLog(spark, root or fresh_run_dir(spark, "train_logistic"))
-    _, _, linear, _ = _logistic(spark, split_rows(spark, data_dir), runs)
+    _, _, linear, _ = _logistic(spark, stored_split(spark, data_dir, runs.root), runs)
     return tr.coefficient_table(spark, linear)
 
 
@@ -176,7 +180,7 @@ def train_random_forest(spark: SparkSession, data_dir: str, root: str | None = N
                         num_trees: int = 200) -> DataFrame:
     """Balanced random forest (200 trees, depth 10) on unscaled features, held-out AUC and F1."""
     runs = tr.RunLog(spark, root or fresh_run_dir(spark, "train_random_forest"))
-    rows = split_rows(spark, data_dir).persist()
+    rows = stored_split(spark, data_dir, runs.root)
     res = _trees(spark, rows, runs, "random_forest", num_trees=num_trees)
     return _tree_result(spark, rows, "random_forest", res)
 
@@ -185,7 +189,7 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str, root: str | None
                             rounds: int = 200) -> DataFrame:
     """Unweighted boosted trees (200 rounds, depth 4, step 0.1) on unscaled features, held-out AUC and F1."""
     runs = tr.RunLog(spark, root or fresh_run_dir(spark, "train_gradient_boosting"))
-    rows = split_rows(spark, data_dir).persist()
+    rows = stored_split(spark, data_dir, runs.root)
     res = _trees(spark, rows, runs, "gradient_boosting", rounds=rounds)
     return _tree_result(spark, rows, "gradient_boosting", res)
 
@@ -200,7 +204,7 @@ def train_and_compare_models(spark: SparkSession, data_dir: str, root: str | Non
     """
     root = root or fresh_run_dir(spark, "train_and_compare_models")
     runs = tr.RunLog(spark, root)
-    rows = split_rows(spark, data_dir).persist()
+    rows = stored_split(spark, data_dir, root)
     _, _, linear, lr_metrics = _logistic(spark, rows, runs)
     lr_scored = lin.score(_test(rows), linear)
     forest = _trees(spark, rows, runs, "random_forest", num_trees=num_trees)
@@ -215,7 +219,6 @@ def train_and_compare_models(spark: SparkSession, data_dir: str, root: str | Non
     out = spark.createDataFrame(
         [(name, m["n"], m["roc_auc"], m["f1"], name == "logistic") for name, m in results],
         "model string, n_test bigint, roc_auc double, f1 double, chosen boolean")
-    rows.unpersist()
     return out
 
 
@@ -224,7 +227,7 @@ def train_and_compare_models(spark: SparkSession, data_dir: str, root: str | Non
 def explain_test_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Explain every test prediction of the trained logistic model feature by feature, in log-odds."""
     runs = tr.RunLog(spark, root or fresh_run_dir(spark, "explain_test_rows"))
-    rows = split_rows(spark, data_dir)
+    rows = stored_split(spark, data_dir, runs.root)
     run_id, _, linear, _ = _logistic(spark, rows, runs)
     means = spark.read.parquet(f"{runs.root}/models/{run_id}-background")
     wide = lin.with_contributions(_test(rows), linear, means)
@@ -245,7 +248,7 @@ def score_requests_trained_model(spark: SparkSession, data_dir: str, root: str |
     """Train and log the logistic model, load it back once by run id, and score valid requests."""
     root = root or fresh_run_dir(spark, "score_requests_trained_model")
     runs = tr.RunLog(spark, root)
-    run_id, _, _, _ = _logistic(spark, split_rows(spark, data_dir), runs)
+    run_id, _, _, _ = _logistic(spark, stored_split(spark, data_dir, root), runs)
     model = runs.load_model(run_id)
     checked = validated_requests(read_table(spark, data_dir, "risk_requests"))
     checked.write.mode("overwrite").parquet(f"{root}/validated_requests")

@@ -20,7 +20,10 @@ MODEL = C.DEFAULT_MODEL_ID
 def validate_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One row per request id (first arrival): parsed inputs, or the reason it was rejected.
 
-    Rejected requests are also written to a quarantine folder with their error.
+    The validated requests are written once and read back: every request
+    job starts from that table, and a filter on the result then reads
+    stored columns instead of being pushed down into (and repeating) the
+    JSON parsing.  Rejected requests also go to a quarantine folder.
     """
     root = root or fresh_run_dir(spark, "validate_requests")
     checked = validated_requests(read_table(spark, data_dir, "risk_requests"))
@@ -34,10 +37,6 @@ def _valid(spark: SparkSession, data_dir: str, root: str | None = None) -> DataF
     return validate_requests(spark, data_dir, root).filter(F.col("error").isNull())
 
 
-def _valid_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validated_requests(read_table(spark, data_dir, "risk_requests")).filter(F.col("error").isNull())
-
-
 def score_request_batch(spark: SparkSession, data_dir: str, model_id: str = MODEL,
                         root: str | None = None) -> DataFrame:
     """Service responses for every valid request; rejected ones go to the quarantine output."""
@@ -45,7 +44,7 @@ def score_request_batch(spark: SparkSession, data_dir: str, model_id: str = MODE
 
 
 def score_response_json(spark: SparkSession, data_dir: str, model_id: str = MODEL) -> DataFrame:
-    scored = srv.score_requests(_valid_lazy(spark, data_dir), fixed_model(spark, data_dir, model_id))
+    scored = srv.score_requests(_valid(spark, data_dir), fixed_model(spark, data_dir, model_id))
     return srv.response_json(scored)
 
 
@@ -55,19 +54,19 @@ def assess_profiles(spark: SparkSession, data_dir: str, model_id: str = MODEL) -
 
 
 def request_feature_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return srv.feature_consistency(_valid_lazy(spark, data_dir))
+    return srv.feature_consistency(_valid(spark, data_dir))
 
 
 def request_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of each model input between gold model rows and valid requests."""
     reference = feat.model_rows(gold(spark, data_dir))
-    return srv.population_stability(reference, _valid_lazy(spark, data_dir))
+    return srv.population_stability(reference, _valid(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str, model_id: str = MODEL) -> DataFrame:
-    scored = lin.score(_valid_lazy(spark, data_dir), fixed_model(spark, data_dir, model_id))
+    scored = lin.score(_valid(spark, data_dir), fixed_model(spark, data_dir, model_id))
     return srv.score_quantiles(scored)
 
 
 def approx_distinct_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return srv.distinct_profiles(_valid_lazy(spark, data_dir))
+    return srv.distinct_profiles(_valid(spark, data_dir))

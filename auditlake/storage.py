@@ -106,3 +106,14 @@ class LayerStore:
     def load_history(self) -> DataFrame:
         """The load-audit table without storage paths, ordered by layer and version."""
         return self.history().drop("path")
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``path`` and return a DataFrame reading it back.
+
+    Used where a result feeds several later steps (fits, evaluations,
+    reports): they read the stored table instead of recomputing its whole
+    lineage, and an executor lost later costs a re-read, not a recompute.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
