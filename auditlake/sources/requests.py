@@ -33,12 +33,18 @@ def first_arrivals(requests: DataFrame, key: str = "request_id") -> DataFrame:
     """One row per request id: its earliest ``received_at`` row.
 
     Copies and retries of a request carry the same body, so the earliest
-    arrival is found with a ``min`` over a struct led by ``received_at``,
-    an aggregate that combines map-side.
+    arrival is found with a ``min`` over a struct led by ``received_at``, an
+    aggregate that combines map-side.  Should two rows tie on the arrival
+    time, the one with values present wins (NULLs order last), then the
+    smaller values, so the choice never depends on partitioning.
     """
     cols = [c for c in requests.columns if c != key]
-    order = ["received_at"] + [c for c in cols if c != "received_at"]
-    best = requests.groupBy(key).agg(F.min(F.struct(*order)).alias("_first"))
+    order = [c for c in ["received_at", "body", "client_id", "sent_at"] if c in cols]
+    order += [c for c in cols if c not in order]
+    parts = []
+    for c in order:
+        parts += [F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(c)]
+    best = requests.groupBy(key).agg(F.min(F.struct(*parts)).alias("_first"))
     return best.select(key, *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 

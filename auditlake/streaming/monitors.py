@@ -79,16 +79,30 @@ def start_rejection_monitor(spark: SparkSession, answers: str, out: str, checkpo
 
 def close_windows(spark: SparkSession, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
                   keys: list[str], out: str) -> DataFrame:
-    """Append the windows the stream has not emitted yet, at the end of a bounded input."""
+    """At the end of a bounded input, add the windows the stream has not emitted; returns all windows.
+
+    The stream's sink keeps a commit log and its readers see only committed
+    files, so closing windows go to a sibling folder ``<out>_closed`` and the
+    result is the union of both.
+    """
     complete = aggregate(rows)
-    try:
-        emitted = spark.read.schema(complete.schema).parquet(out)
-    except Exception as err:  # the sink has no files before its first window
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        emitted = spark.createDataFrame([], complete.schema)
+    emitted = _read_or_empty(spark, out, complete.schema)
     cond: Column = F.lit(True)
     for k in keys:
         cond = cond & complete[k].eqNullSafe(emitted[k])
-    complete.join(emitted, cond, "left_anti").write.mode("append").parquet(out)
-    return spark.read.schema(complete.schema).parquet(out)
+    complete.join(emitted, cond, "left_anti").write.mode("overwrite").parquet(f"{out}_closed")
+    return monitor_windows(spark, out, complete.schema)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:  # nothing written there yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def monitor_windows(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """Windows emitted by a monitor stream plus those added when its input was closed."""
+    return _read_or_empty(spark, out, schema).unionByName(_read_or_empty(spark, f"{out}_closed", schema))
