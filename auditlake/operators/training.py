@@ -35,15 +35,19 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a training input at least one partition per core.
-
-    MLlib makes several passes over its input per iteration; a small table
-    stored as one file would otherwise be trained in a single task.  Inputs
-    that already have enough partitions are left as they are.
+def training_layout(df: DataFrame, key: str = C.ID, rows_per_partition: int = 1_000_000,
+                    min_partitions: int = 8) -> DataFrame:
+    """Lay a training input out by key: a partition count set by the data size, rows in key order.
+
+    MLlib draws bootstrap samples and initial states per partition, so the
+    same seed gives the same model only if partition contents and order are
+    fixed.  Range-partitioning by the key into a count derived from the row
+    count (not from the cluster) makes a seeded fit reproducible on any
+    cluster, while large inputs still get many partitions.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    n = df.count()
+    parts = max(min_partitions, -(-n // rows_per_partition))
+    return df.repartitionByRange(parts, key).sortWithinPartitions(key)
 
 
 def _double_literal(x: float) -> str:
@@ -77,7 +81,7 @@ def fit_logistic(train: DataFrame, scaler: DataFrame, weight_col: str = "weight"
                            regParam=1.0 / weight_sum, elasticNetParam=0.0, standardization=False,
                            fitIntercept=True, maxIter=max_iter, tol=tol),
     ]
-    return Pipeline(stages=stages).fit(spread(train.withColumn(label, F.col(label).cast("double"))))
+    return Pipeline(stages=stages).fit(training_layout(train.withColumn(label, F.col(label).cast("double"))))
 
 
 def logistic_as_linear(model: PipelineModel, scaler: DataFrame,
@@ -99,13 +103,20 @@ def coefficient_table(spark: SparkSession, model: LinearModel) -> DataFrame:
 
 def fit_random_forest(train: DataFrame, weight_col: str = "weight", label: str = C.LABEL,
                       features: list[str] = C.FEATURES, num_trees: int = 200, max_depth: int = 10,
-                      seed: int = C.SPLIT_SEED, max_bins: int = 128) -> PipelineModel:
-    """Class-weighted random forest on unscaled features (sqrt of the features tried per split)."""
+                      seed: int = C.SPLIT_SEED, max_bins: int = 128,
+                      min_leaf_rows: int = 5) -> PipelineModel:
+    """Class-weighted random forest on unscaled features (sqrt of the features tried per split).
+
+    Leaves keep at least ``min_leaf_rows`` rows: on these noisy labels fully
+    grown depth-10 trees memorize the training rows and rank held-out rows
+    barely better than chance.
+    """
     stages = [VectorAssembler(inputCols=features, outputCol="x"),
               RandomForestClassifier(featuresCol="x", labelCol=label, weightCol=weight_col,
                                      numTrees=num_trees, maxDepth=max_depth,
-                                     featureSubsetStrategy="sqrt", seed=seed, maxBins=max_bins)]
-    return Pipeline(stages=stages).fit(spread(train.withColumn(label, F.col(label).cast("double"))))
+                                     featureSubsetStrategy="sqrt", seed=seed, maxBins=max_bins,
+                                     minInstancesPerNode=min_leaf_rows)]
+    return Pipeline(stages=stages).fit(training_layout(train.withColumn(label, F.col(label).cast("double"))))
 
 
 def fit_gradient_boosting(train: DataFrame, label: str = C.LABEL, features: list[str] = C.FEATURES,
@@ -119,7 +130,7 @@ def fit_gradient_boosting(train: DataFrame, label: str = C.LABEL, features: list
     stages = [VectorAssembler(inputCols=features, outputCol="x"),
               GBTClassifier(featuresCol="x", labelCol=label, maxIter=rounds, stepSize=step,
                             maxDepth=max_depth, seed=seed, maxBins=max_bins, checkpointInterval=10)]
-    return Pipeline(stages=stages).fit(spread(train.withColumn(label, F.col(label).cast("double"))))
+    return Pipeline(stages=stages).fit(training_layout(train.withColumn(label, F.col(label).cast("double"))))
 
 
 def positive_probability(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -155,7 +155,7 @@ def _trees(spark: SparkSession, rows: DataFrame, runs: tr.RunLog, kind: str, **k
         model = tr.fit_random_forest(weighted_train(rows), **kw)
         params = {"model": kind, "n_estimators": kw.get("num_trees", 200),
                   "max_depth": kw.get("max_depth", 10), "class_weight": "balanced",
-                  "max_features": "sqrt", "seed": C.SPLIT_SEED}
+                  "max_features": "sqrt", "min_samples_leaf": 5, "seed": C.SPLIT_SEED}
     else:
         model = tr.fit_gradient_boosting(_train(rows), **kw)
         params = {"model": kind, "n_estimators": kw.get("rounds", 200), "learning_rate": 0.1,
