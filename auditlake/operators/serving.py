@@ -145,8 +145,16 @@ def score_quantiles(scored: DataFrame, group: str = "client_id", accuracy: int =
 
 
 def distinct_profiles(valid: DataFrame, fields: Sequence[str] = C.FEATURES,
-                      group: str = "client_id", rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct input tuples per group (HyperLogLog++, ~1% error)."""
-    return valid.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n_valid"),
-        F.approx_count_distinct(F.struct(*fields), rsd).alias("distinct_profiles"))
+                      group: str = "client_id", lg_config_k: int = 14) -> DataFrame:
+    """Approximate number of distinct input tuples per group, from mergeable HLL sketches.
+
+    The DataSketches HLL sketch keeps exact coupons while a group is small
+    and switches to registers as it grows (about 0.8% error at
+    ``lg_config_k=14``), so small clients are counted exactly and large ones
+    cheaply; partial sketches combine map-side, so one very busy client is
+    not a hot spot.
+    """
+    profile = F.xxhash64(*[F.col(f) for f in fields])
+    agg = valid.groupBy(group).agg(F.count(F.lit(1)).alias("n_valid"),
+                                   F.hll_sketch_agg(profile, lg_config_k).alias("_sketch"))
+    return agg.select(group, "n_valid", F.hll_sketch_estimate("_sketch").alias("distinct_profiles"))
