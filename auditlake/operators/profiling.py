@@ -248,3 +248,8 @@ def density_formula_gap(gold: DataFrame, group: str = C.GROUP, tolerance: float
     return rows.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(diff > tolerance).alias("n_differ"),
         F.coalesce(F.max(diff), F.lit(0.0)).alias("max_abs_diff"))
+
+
+def preview_rows(df: DataFrame, key: str = C.ID, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``key``: a deterministic preview (the limit is the point)."""
+    return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
