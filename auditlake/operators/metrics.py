@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,21 +78,36 @@ def classification_report(counts: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def score_range_splits(df: DataFrame, score: str, n_ranges: int,
-                       relative_error: float) -> list[float]:
-    """Boundaries cutting the scores into about ``n_ranges`` ranges of similar size.
+def score_ranges(scores: DataFrame, score: str, n_ranges: int, accuracy: int) -> DataFrame:
+    """Contiguous score ranges ``(_r, _lo, _hi)`` of about equal size: at most ``n_ranges`` rows.
 
-    ``approxQuantile`` merges per-partition sketches, so only ``n_ranges``
-    numbers reach the driver whatever the data size.
+    The cut points are approximate quantiles (``percentile_approx`` merges
+    per-partition sketches), so this is one aggregate in the same plan as
+    the rows it splits, and its result is small by construction.
     """
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = df.stat.approxQuantile(score, probs, relative_error) if probs else []
-    inner = sorted({c for c in cuts if c is not None})
-    return [float("-inf")] + inner + [float("inf")]
+    cuts = scores.agg(F.array_sort(F.array_distinct(
+        F.percentile_approx(score, probs, accuracy))).alias("_cuts"))
+    lows = F.concat(F.array(F.lit(None).cast("double")), F.col("_cuts"))
+    highs = F.concat(F.col("_cuts"), F.array(F.lit(None).cast("double")))
+    bounds = cuts.select(F.posexplode(F.arrays_zip(lows.alias("_lo"), highs.alias("_hi"))).alias("_r", "_b"))
+    return bounds.select("_r", "_b._lo", "_b._hi")
+
+
+def in_range(score: Column) -> Column:
+    """A score belongs to the range ``[_lo, _hi)``; open ends are NULL."""
+    return ((F.col("_lo").isNull() | (score >= F.col("_lo")))
+            & (F.col("_hi").isNull() | (score < F.col("_hi"))))
+
+
+def with_range(df: DataFrame, score: str, n_ranges: int, accuracy: int) -> DataFrame:
+    """Adds ``_r``, the score range of each row, by a join with the broadcast range table."""
+    ranges = score_ranges(df, score, n_ranges, accuracy)
+    return df.join(F.broadcast(ranges), in_range(F.col(score))).drop("_lo", "_hi")
 
 
 def exact_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (),
-              n_ranges: int = 64, relative_error: float = 0.001) -> DataFrame:
+              n_ranges: int = 64, accuracy: int = 1000) -> DataFrame:
     """Exact ROC AUC per group: P(score_pos > score_neg) + 0.5 P(equal).
 
     Rows are first reduced to one per distinct (group, score) with positive
@@ -108,8 +122,7 @@ def exact_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] =
     dist = (df.filter(F.col(score).isNotNull() & y.isin(0, 1))
             .groupBy(*g, F.col(score).cast("double").alias("_s"))
             .agg(F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg")))
-    splits = score_range_splits(dist, "_s", n_ranges, relative_error)
-    ranged = Bucketizer(splits=splits, inputCol="_s", outputCol="_r").transform(dist)
+    ranged = with_range(dist, "_s", n_ranges, accuracy)
     per_range = ranged.groupBy(*g, "_r").agg(F.sum("_neg").alias("_rneg"))
     before = Window.partitionBy(*g).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(*[F.col(c).alias(f"_o_{c}") for c in g], F.col("_r").alias("_o_r"),
@@ -135,7 +148,7 @@ def exact_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] =
 
 
 def approx_auc(df: DataFrame, score: str, label: str, n_ranges: int = 2000,
-               relative_error: float = 1e-4) -> DataFrame:
+               accuracy: int = 10000) -> DataFrame:
     """ROC AUC with scores grouped into ~``n_ranges`` equal-count ranges, pairs in one range counted half.
 
     Two passes over the rows (a quantile sketch and per-range counts) and a
@@ -146,8 +159,7 @@ def approx_auc(df: DataFrame, score: str, label: str, n_ranges: int = 2000,
     y = F.col(label)
     rows = df.filter(F.col(score).isNotNull() & y.isin(0, 1)).select(
         F.col(score).cast("double").alias("_s"), y.alias("_y"))
-    splits = score_range_splits(rows, "_s", n_ranges, relative_error)
-    ranged = Bucketizer(splits=splits, inputCol="_s", outputCol="_r").transform(rows)
+    ranged = with_range(rows, "_s", n_ranges, accuracy)
     per_range = ranged.groupBy("_r").agg(F.count_if(F.col("_y") == 1).alias("_pos"),
                                          F.count_if(F.col("_y") == 0).alias("_neg"))
     # At most n_ranges rows: a single ordered window over them is cheap.

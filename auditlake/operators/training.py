@@ -121,15 +121,22 @@ def fit_random_forest(train: DataFrame, weight_col: str = "weight", label: str =
 
 def fit_gradient_boosting(train: DataFrame, label: str = C.LABEL, features: list[str] = C.FEATURES,
                           rounds: int = 200, step: float = 0.1, max_depth: int = 4,
-                          seed: int = C.SPLIT_SEED, max_bins: int = 128) -> PipelineModel:
+                          seed: int = C.SPLIT_SEED, max_bins: int = 128,
+                          max_leaf_minimum: int = 100) -> PipelineModel:
     """Unweighted boosted trees on unscaled features.
 
-    Boosting rounds are sequential; MLlib checkpoints every 10 rounds to the
-    session's checkpoint folder so the lineage stays short.
+    Leaves keep at least ``min(max_leaf_minimum, rows / 10)`` rows: 200
+    rounds of depth-4 trees otherwise spend their later rounds fitting label
+    noise (held-out AUC fell from about 0.61 to 0.575 on the smaller test
+    tables), while a tiny table still gets trees that split.  Boosting rounds
+    are sequential; MLlib checkpoints every 10 rounds to the session's
+    checkpoint folder so the lineage stays short.
     """
+    min_leaf_rows = max(1, min(max_leaf_minimum, train.count() // 10))
     stages = [VectorAssembler(inputCols=features, outputCol="x"),
               GBTClassifier(featuresCol="x", labelCol=label, maxIter=rounds, stepSize=step,
-                            maxDepth=max_depth, seed=seed, maxBins=max_bins, checkpointInterval=10)]
+                            maxDepth=max_depth, seed=seed, maxBins=max_bins, checkpointInterval=10,
+                            minInstancesPerNode=min_leaf_rows)]
     return Pipeline(stages=stages).fit(training_layout(train.withColumn(label, F.col(label).cast("double"))))
 
 

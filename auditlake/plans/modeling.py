@@ -159,7 +159,7 @@ def _trees(spark: SparkSession, rows: DataFrame, runs: tr.RunLog, kind: str, **k
     else:
         model = tr.fit_gradient_boosting(_train(rows), **kw)
         params = {"model": kind, "n_estimators": kw.get("rounds", 200), "learning_rate": 0.1,
-                  "max_depth": kw.get("max_depth", 4), "seed": C.SPLIT_SEED}
+                  "max_depth": kw.get("max_depth", 4), "min_samples_leaf": "min(100, n_train // 10)", "seed": C.SPLIT_SEED}
     run_id = runs.log(kind, params, {}, model)
     reloaded = runs.load_model(run_id)
     scored = tr.positive_probability(reloaded, _test(rows))

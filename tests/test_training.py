@@ -88,6 +88,9 @@ def test_explanations_add_up_to_the_trained_margin(spark, sf0001):
     per_row = long.groupBy("id").agg((F.first("base_value") + F.sum("contribution")).alias("total"),
                                      F.count(F.lit(1)).alias("k"))
     assert per_row.filter("k != 9").count() == 0
-    coefs = {r.term: r.coefficient for r in modeling.train_logistic(spark, sf0001, root=root).collect()}
-    assert set(coefs) == {"intercept", *C.FEATURES}
     assert per_row.count() == spark.read.parquet(f"{root}/split_rows").filter("split = 'test'").count()
+    # The same coefficients as the training job on the same rows.
+    other = tempfile.mkdtemp(prefix="explain-", dir="/tmp")
+    coefs = {r.term: r.coefficient for r in modeling.train_logistic(spark, sf0001, root=other).collect()}
+    base = long.select("base_value").first()[0]
+    assert set(coefs) == {"intercept", *C.FEATURES} and abs(base - coefs["intercept"]) < 1e-6
