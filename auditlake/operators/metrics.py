@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,7 +108,7 @@ def with_range(df: DataFrame, score: str, n_ranges: int, accuracy: int) -> DataF
 
 
 def exact_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (),
-              n_ranges: int = 64, accuracy: int = 1000) -> DataFrame:
+              n_ranges: int = 256, accuracy: int = 10000) -> DataFrame:
     """Exact ROC AUC per group: P(score_pos > score_neg) + 0.5 P(equal).
 
     Rows are first reduced to one per distinct (group, score) with positive
@@ -115,7 +116,10 @@ def exact_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] =
     all rows costs one row).  The negatives below each score are a running
     sum; it is split by score range: totals per range give each range's
     offset, and the running sum inside a range only sees that range.
-    Counts are summed exactly as decimals and divided once.
+    Ranges come from approximate quantiles in the same plan and are matched
+    by a join with the broadcast range table (``n_ranges`` rows), so the
+    input is computed once.  Counts are summed exactly as decimals and
+    divided once.
     """
     g = list(group_cols)
     y = F.col(label)
@@ -151,15 +155,20 @@ def approx_auc(df: DataFrame, score: str, label: str, n_ranges: int = 2000,
                accuracy: int = 10000) -> DataFrame:
     """ROC AUC with scores grouped into ~``n_ranges`` equal-count ranges, pairs in one range counted half.
 
-    Two passes over the rows (a quantile sketch and per-range counts) and a
-    running sum over at most ``n_ranges`` rows.  With equal-count ranges the
-    error is at most about ``1 / (4 * n_ranges * p * (1 - p))`` for a
-    positive share ``p``, well under 0.001 at the default.
+    Two passes over the rows (a quantile sketch, then per-range counts with a
+    binary search per row) and a running sum over at most ``n_ranges`` rows.
+    With equal-count ranges the error is at most about
+    ``1 / (4 * n_ranges * p * (1 - p))`` for a positive share ``p``, well
+    under 0.001 at the default.
     """
     y = F.col(label)
     rows = df.filter(F.col(score).isNotNull() & y.isin(0, 1)).select(
         F.col(score).cast("double").alias("_s"), y.alias("_y"))
-    ranged = with_range(rows, "_s", n_ranges, accuracy)
+    # Cut points to the driver (at most n_ranges numbers), then a binary search per row.
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    cuts = sorted({c for c in rows.stat.approxQuantile("_s", probs, 1.0 / accuracy) if c is not None})
+    splits = [float("-inf")] + cuts + [float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="_s", outputCol="_r").transform(rows)
     per_range = ranged.groupBy("_r").agg(F.count_if(F.col("_y") == 1).alias("_pos"),
                                          F.count_if(F.col("_y") == 0).alias("_neg"))
     # At most n_ranges rows: a single ordered window over them is cheap.

@@ -86,8 +86,9 @@ def write_bronze(spark: SparkSession, store: LayerStore, extracts: DataFrame) ->
     committed = store.history().filter(F.col("layer") == "bronze").orderBy(F.col("version").desc())
     expected = committed.first()["n_rows"]
     quarantined = spark.read.parquet(f"{store.root}/quarantine/extract_lines").count()
-    n_lines = extracts.count()
-    n_headers = extracts.filter(F.col("line_no") == 1).count()
+    totals = extracts.agg(F.count(F.lit(1)).alias("lines"),
+                          F.count_if(F.col("line_no") == 1).alias("headers")).first()
+    n_lines, n_headers = totals["lines"], totals["headers"]
     if expected + quarantined + n_headers != n_lines:
         raise AssertionError(
             f"bronze {expected} + quarantined {quarantined} + headers {n_headers} != lines {n_lines}")

@@ -181,3 +181,40 @@ def test_golden_confusion_counts_reproduce_the_published_table(spark):
     assert round(f1.f1, 4) == 0.4372 and round(f1.precision, 2) == 0.35 and round(f1.recall, 2) == 0.57
     ratio = {r.race: r.fpr_ratio for r in fair.fpr_disparity(df, baseline="g4").collect()}
     assert ratio["g1"] == pytest.approx((109 / 338) / (50 / 312))
+
+
+def test_empty_denominators_give_null_or_zero(spark):
+    # One group with no negatives, one with no positives, nothing flagged anywhere.
+    rows = [("a", 1, 0), ("a", 1, 0), ("b", 0, 0), ("b", 0, 0)]
+    df = spark.createDataFrame(rows, "race string, is_violent_recid int, prediction int")
+    wilson = {r.race: r for r in fair.wilson_fpr(df).collect()}
+    assert (wilson["a"].n_negative, wilson["a"].fpr, wilson["a"].lower, wilson["a"].upper) == (0, None, None, None)
+    assert wilson["b"].fpr == 0.0 and wilson["b"].lower == pytest.approx(0.0, abs=1e-12)
+    assert {r.race: r.impact_ratio for r in fair.disparate_impact(df).collect()} == {"a": None, "b": None}
+    assert {r.race: r.ppv for r in fair.ppv_by_group(df).collect()} == {"a": None, "b": None}
+    report = {r.race: (r.fpr, r.fnr) for r in fair.fairness_report(df).collect()}
+    assert report == {"a": (0.0, 1.0), "b": (0.0, 0.0)}
+    gap = fair.equalized_odds_gap(df, min_n=30).first()
+    assert (gap.n_groups, gap.fpr_gap, gap.fpr_max_group) == (0, None, None)
+    disparity = {r.race: (r.baseline_fpr, r.fpr_ratio) for r in fair.fpr_disparity(df, baseline="zz").collect()}
+    assert disparity == {"a": (None, None), "b": (None, None)}
+
+
+def test_raw_group_reports_handle_missing_labels_and_scores(spark):
+    rows = [("a", None, 11), ("a", None, 3), ("b", 0, 11), ("b", 0, -1), ("b", 0, None), ("b", 1, 5), (None, 0, 9)]
+    df = spark.createDataFrame(rows, "race string, is_violent_recid int, v_decile_score int")
+    rates = {r.race: r for r in prof.group_outcome_rate(df).collect()}
+    assert set(rates) == {"a", "b"}
+    assert (rates["a"]["count"], rates["a"].reoffense_rate, rates["a"].total_reoffended, rates["a"].rank) == (0, None, 0, 2)
+    assert rates["b"].reoffense_rate == 0.25 and rates["b"].rank == 1
+    fpr = {r.race: r for r in prof.incumbent_fpr(df).collect()}
+    assert (fpr["a"].n_negative, fpr["a"].fpr) == (0, 0.0)
+    assert (fpr["b"].n_negative, fpr["b"].fpr) == (3, 0.333)
+
+
+def test_equalized_odds_gap_ties_go_to_smallest_name(spark):
+    rows = [(g, y, p) for g in ("b", "a", None) for y, p in ((0, 1), (0, 0), (1, 1), (1, 0))]
+    df = spark.createDataFrame(rows, "race string, is_violent_recid int, prediction int")
+    gap = fair.equalized_odds_gap(df, min_n=1).first()
+    assert gap.n_groups == 3 and gap.fpr_gap == 0.0
+    assert (gap.fpr_max_group, gap.fpr_min_group, gap.fnr_max_group, gap.fnr_min_group) == ("a", "a", "a", "a")
