@@ -29,14 +29,6 @@ def confusion_counts(df: DataFrame, label: str, prediction: str,
     )
 
 
-def fpr(counts: DataFrame | None = None) -> Column:
-    return safe_rate(F.col("fp"), F.col("fp") + F.col("tn"))
-
-
-def fnr(counts: DataFrame | None = None) -> Column:
-    return safe_rate(F.col("fn"), F.col("fn") + F.col("tp"))
-
-
 def f1_columns() -> list[Column]:
     """Precision, recall and F1 of label 1 from tp/fp/fn columns; 0.0 on a zero denominator."""
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")

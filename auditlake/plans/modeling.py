@@ -198,9 +198,10 @@ def train_and_compare_models(spark: SparkSession, data_dir: str, root: str | Non
                              num_trees: int = 200, rounds: int = 200) -> DataFrame:
     """Split gold, train the three models, log runs, save models, report, audit and name the chosen model.
 
-    The logistic model is the chosen one (a fixed choice, as in the
-    original modeling notebook); its test-split fairness audit and every
-    model's classification report are written beside the runs.
+    The logistic model is the chosen one by fixed policy: it is the model
+    whose predictions can be explained feature by feature.  Its test-split
+    fairness audit and every model's classification report are written
+    beside the runs.
     """
     root = root or fresh_run_dir(spark, "train_and_compare_models")
     runs = tr.RunLog(spark, root)
@@ -224,6 +225,33 @@ def train_and_compare_models(spark: SparkSession, data_dir: str, root: str | Non
 
 # ------------------------------------------------------------ trained-model use
 
+def trained_model_fairness_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per-group error rates of the trained logistic model on the test split, ranked by FPR.
+
+    The audit the modeling job writes beside its runs, as a result of its own:
+    the model is fitted on the training split and judged on held-out rows.
+    """
+    runs = tr.RunLog(spark, root or fresh_run_dir(spark, "trained_model_fairness_audit"))
+    rows = stored_split(spark, data_dir, runs.root)
+    _, _, linear, _ = _logistic(spark, rows, runs)
+    return fair.fairness_report(lin.score(_test(rows), linear)).select("race", "n", "fpr", "fnr", "rank")
+
+
+def reason_code_frequency(spark: SparkSession, data_dir: str, model_id: str = MODEL) -> DataFrame:
+    """Per group, how often each feature is the first reason code of a high-risk row.
+
+    Shows whether different groups are flagged for different reasons; share
+    is the fraction of the group's flagged rows with that first reason.
+    """
+    model, wide = _fixed_wide(spark, data_dir, model_id, "all")
+    flagged = wide.withColumn("_m", lin.margin(model)).filter(
+        F.col("_m") >= lin.threshold_margin(model.threshold))
+    firsts = flagged.select(C.GROUP, lin.top_positive_reasons(wide, model, 1)[0])
+    counts = firsts.groupBy(C.GROUP, "reason_1").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy(C.GROUP))
+    return counts.select(C.GROUP, F.col("reason_1").alias("feature"), "n",
+                         (F.col("n") / total).alias("share"))
+
 def explain_test_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Explain every test prediction of the trained logistic model feature by feature, in log-odds."""
     runs = tr.RunLog(spark, root or fresh_run_dir(spark, "explain_test_rows"))

@@ -68,5 +68,26 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, model_id: str = M
     return srv.score_quantiles(scored)
 
 
+def request_delay_profile(spark: SparkSession, data_dir: str, allowance_hours: float = 2.0) -> DataFrame:
+    """Per client: approximate quartiles and 99th percentile of arrival delay, and the late share.
+
+    Delay is received_at - sent_at of each request's first arrival, in
+    seconds (negative under clock skew); late means beyond the monitors'
+    allowance or no sending time.  Used to tune the lateness allowance and
+    watermarks of the stream monitors.
+    """
+    from auditlake.sources.requests import first_arrivals
+    firsts = first_arrivals(read_table(spark, data_dir, "risk_requests"))
+    delay = F.col("received_at").cast("double") - F.col("sent_at").cast("double")
+    late = F.col("sent_at").isNull() | (delay > allowance_hours * 3600.0)
+    q = F.percentile_approx(delay, [0.25, 0.5, 0.75, 0.99], 1000)
+    agg = firsts.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if(late).alias("n_late"), q.alias("_q"))
+    return agg.select("client_id", "n_requests", "n_late",
+                      (F.col("n_late") / F.col("n_requests")).alias("late_share"),
+                      F.col("_q")[0].alias("delay_p25"), F.col("_q")[1].alias("delay_p50"),
+                      F.col("_q")[2].alias("delay_p75"), F.col("_q")[3].alias("delay_p99"))
+
+
 def approx_distinct_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return srv.distinct_profiles(_valid(spark, data_dir))

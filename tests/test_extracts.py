@@ -8,7 +8,8 @@ import pytest
 from auditlake.sources import extracts as ex
 from tests.helpers import assert_same_rows
 
-INT_COLS = {"id", "age", "priors_count14", "priors_count24", "is_violent_recid", "v_decile_score"}
+INT_COLS = {"id", "age", "priors_count14", "priors_count24", "is_violent_recid", "v_decile_score",
+            "juv_fel_count", "juv_misd_count"}
 CHECKED = ["id", "age", "race", "sex", "priors_count14", "priors_count24", "c_charge_degree",
            "is_violent_recid", "v_decile_score", "screening_date"]
 

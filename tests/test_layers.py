@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from auditlake import config as C
 from auditlake.plans import medallion, profile
 from tests.helpers import assert_same_rows
-from tests.test_extracts import reference_parse
+from tests.test_extracts import clean_value, split_line, typed
 
 SILVER = C.SILVER_COLUMNS
 
@@ -23,36 +23,23 @@ def pandas_silver(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def pandas_bronze(folder: str) -> pd.DataFrame:
-    lines = pd.read_parquet(f"{os.environ['TEST_DATA_DIR']}/{folder}/screening_extracts.parquet")
-    rows, _ = reference_parse_full(lines)
-    return rows
-
-
-def reference_parse_full(lines):
+    """Valid export lines as bronze rows, parsed by the plain-Python reader of the tests."""
     from auditlake.sources import extracts as ex
-    from tests import test_extracts as te
-    names = ex.BRONZE_NAMES
-    text = [ln[1:] if ln.startswith("﻿") else ln for ln in lines["line"]]
+    lines = pd.read_parquet(f"{os.environ['TEST_DATA_DIR']}/{folder}/screening_extracts.parquet")
+    text = [ln[1:] if ln.startswith("\ufeff") else ln for ln in lines["line"]]
     text = [t[:-1] if t.endswith("\r") else t for t in text]
-    lines = lines.assign(text=text)
-    headers = dict(zip(lines.loc[lines.line_no == 1, "file_name"], lines.loc[lines.line_no == 1, "text"]))
+    headers = {f: t for f, n, t in zip(lines.file_name, lines.line_no, text) if n == 1}
     out = []
-    for f, n, t in zip(lines.file_name, lines.line_no, lines.text):
-        if n == 1 or t.strip() == "" or t == headers.get(f):
-            continue
-        fields = te.split_line(t)
-        if len(fields) != 25:
+    for f, n, t in zip(lines.file_name, lines.line_no, text):
+        fields = split_line(t)
+        if n == 1 or t.strip() == "" or t == headers.get(f) or len(fields) != 25:
             continue
-        vals = {name: te.clean_value(v) for name, v in zip(names, fields)}
+        values = {name: clean_value(v) for name, v in zip(ex.BRONZE_NAMES, fields)}
         rec = {"source_file": f, "line_no": n}
-        for c in SILVER + ["priors_count14"]:
-            v = vals.get(c)
-            rec[c] = te.typed(v, c) if c in ("id", "age", "priors_count14", "is_violent_recid",
-                                               "v_decile_score") else (
-                int(v) if c in ("juv_fel_count", "juv_misd_count") and v is not None
-                and v.lstrip("+-").isdigit() else (None if c in ("juv_fel_count", "juv_misd_count") else v))
+        for c in SILVER:
+            rec[c] = typed(values[c], c)
         out.append(rec)
-    return pd.DataFrame(out), None
+    return pd.DataFrame(out)
 
 
 def as_rows(df: pd.DataFrame, cols):
