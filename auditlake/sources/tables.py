@@ -26,17 +26,3 @@ def read_csv_export(spark: SparkSession, path: str, schema: str | None = None) -
     reader = spark.read.option("header", True).option("multiLine", False).option("escape", '"')
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     return reader.csv(path)
-
-
-def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text files as ``(file_name, line_no, line)`` rows, the layout the export parser reads.
-
-    ``wholetext`` keeps each file in one row so line numbers come from
-    splitting its text (files are export-sized, not unbounded); the lines
-    are then exploded and spread over the cluster.
-    """
-    from pyspark.sql import functions as F
-    files = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), "value")
-    lines = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("i", "line"))
-    return lines.select("file_name", (F.col("i") + 1).cast("int").alias("line_no"), "line")

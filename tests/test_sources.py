@@ -4,7 +4,7 @@ import tempfile
 
 from auditlake.operators.profiling import preview_rows
 from auditlake.sources import extracts as ex
-from auditlake.sources.tables import lines_of_files, read_csv_export
+from auditlake.sources.tables import read_csv_export
 
 
 def write_export(folder):
@@ -29,14 +29,6 @@ def test_csv_export_names_repeated_headers_by_position(spark):
     assert rows[1].priors_count14 == 7
 
 
-def test_export_files_as_lines_feed_the_parser(spark):
-    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
-    write_export(folder)
-    lines = lines_of_files(spark, folder).filter("line != ''")
-    bronze, rejects = ex.ingest_extracts(lines)
-    assert sorted(r.id for r in bronze.collect()) == [5, 6] and rejects.count() == 0
-
-
 def test_preview_is_ordered_and_limited(spark):
     df = spark.createDataFrame([(i,) for i in (9, 3, None, 7, 1, 5, 2)], "id int")
     assert [r.id for r in preview_rows(df).collect()] == [1, 2, 3, 5, 7]
