@@ -44,7 +44,9 @@ def stratified_split(rows: DataFrame, label: str = C.LABEL, key: str = C.ID,
     put a whole class in one task; instead rows are bucketed by the first
     ``hex_digits`` of the hash, bucket sizes give each bucket's offset (a
     table of at most ``16**hex_digits`` rows per label), and rows are ranked
-    only within their bucket.
+    only within their bucket.  The offset and quota tables are joined
+    without hints: adaptive execution broadcasts them when their measured
+    size is small and shuffles otherwise.
     """
     h = split_hash(seed, F.col(key))
     hashed = rows.withColumn("_h", h).withColumn(
@@ -57,7 +59,7 @@ def stratified_split(rows: DataFrame, label: str = C.LABEL, key: str = C.ID,
         F.col(label).alias("_q_label"), "quota")
     placed = (hashed.join(offsets, (F.col(label) == F.col("_o_label"))
                           & (F.col("_bucket") == F.col("_o_bucket")))
-              .join(F.broadcast(quotas), F.col(label) == F.col("_q_label")))
+              .join(quotas, F.col(label) == F.col("_q_label")))
     inside = Window.partitionBy(label, "_bucket").orderBy("_h", key)
     rank = F.col("_offset") + F.row_number().over(inside)
     split = F.when(rank <= F.col("quota"), F.lit("test")).otherwise(F.lit("train"))

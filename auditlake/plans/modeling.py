@@ -71,10 +71,14 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_train(rows: DataFrame) -> DataFrame:
-    """Training rows with their label's balanced weight (a table of one row per label)."""
+    """Training rows with their label's balanced weight.
+
+    The weight table has one row per label value; adaptive execution
+    broadcasts it once its measured size is known to be small.
+    """
     train = _train(rows)
     weights = spl.balanced_weights(train).select(F.col(C.LABEL).alias("_wl"), "weight")
-    return train.join(F.broadcast(weights), F.col(C.LABEL) == F.col("_wl")).drop("_wl")
+    return train.join(weights, F.col(C.LABEL) == F.col("_wl")).drop("_wl")
 
 
 # ---------------------------------------------------------- fixed-model explanations
