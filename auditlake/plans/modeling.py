@@ -153,8 +153,8 @@ def train_logistic(spark: SparkSession, data_dir: str, root: str | None = None)
     return tr.coefficient_table(spark, linear)
 
 
-def _trees(spark: SparkSession, rows: DataFrame, runs: tr.RunLog, kind: str, **kw) -> dict:
-    """Fit a forest or boosted trees, save and reload the model, and evaluate the reloaded one."""
+def _fit_trees(rows: DataFrame, kind: str, **kw) -> tuple:
+    """Fit a forest or boosted trees on the training split; returns (model, logged parameters)."""
     if kind == "random_forest":
         model = tr.fit_random_forest(weighted_train(rows), **kw)
         params = {"model": kind, "n_estimators": kw.get("num_trees", 200),
@@ -163,7 +163,13 @@ def _trees(spark: SparkSession, rows: DataFrame, runs: tr.RunLog, kind: str, **k
     else:
         model = tr.fit_gradient_boosting(_train(rows), **kw)
         params = {"model": kind, "n_estimators": kw.get("rounds", 200), "learning_rate": 0.1,
-                  "max_depth": kw.get("max_depth", 4), "min_samples_leaf": "min(100, n_train // 10)", "seed": C.SPLIT_SEED}
+                  "max_depth": kw.get("max_depth", 4), "min_samples_leaf": "min(100, n_train // 10)",
+                  "seed": C.SPLIT_SEED}
+    return model, params
+
+
+def _log_trees(rows: DataFrame, runs: tr.RunLog, kind: str, model: PipelineModel, params: dict) -> dict:
+    """Save and log a tree model, reload it, and evaluate the reloaded model on the test split."""
     run_id = runs.log(kind, params, {}, model)
     reloaded = runs.load_model(run_id)
     scored = tr.positive_probability(reloaded, _test(rows))
@@ -173,6 +179,12 @@ def _trees(spark: SparkSession, rows: DataFrame, runs: tr.RunLog, kind: str, **k
     return {"run_id": run_id, "model": reloaded, "scored": scored, **metrics}
 
 
+def _trees(spark: SparkSession, rows: DataFrame, runs: tr.RunLog, kind: str, **kw) -> dict:
+    """Fit, save, reload and evaluate a forest or boosted trees."""
+    model, params = _fit_trees(rows, kind, **kw)
+    return _log_trees(rows, runs, kind, model, params)
+
+
 def _tree_result(spark: SparkSession, rows: DataFrame, kind: str, res: dict) -> DataFrame:
     n_train = _train(rows).count()
     return spark.createDataFrame(
