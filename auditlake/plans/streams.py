@@ -26,9 +26,12 @@ def _glob(data_dir: str, name: str) -> str:
     return table_path(data_dir, name).replace(".parquet", "*.parquet")
 
 
-def answer_requests(spark: SparkSession, source: str, root: str, model_id: str = MODEL,
-                    data_dir: str | None = None, max_files_per_trigger: int | None = None) -> str:
-    """Run the answering stream over ``source`` until it is drained; returns the output folder."""
+def answer_requests(spark: SparkSession, data_dir: str, source: str, root: str, model_id: str = MODEL,
+                    max_files_per_trigger: int | None = None) -> str:
+    """Run the answering stream over ``source`` until it is drained; returns the output folder.
+
+    The model comes from the model table under ``data_dir``.
+    """
     model = fixed_model(spark, data_dir, model_id)
     out = f"{root}/answers"
     q = rs.start_answering(spark, source, model, out, f"{root}/checkpoints/answers",
@@ -41,7 +44,7 @@ def score_request_stream(spark: SparkSession, data_dir: str, model_id: str = MOD
                          root: str | None = None) -> DataFrame:
     """Requests read as a stream and answered once per request id, with the first arrival time."""
     root = root or fresh_run_dir(spark, "score_request_stream")
-    out = answer_requests(spark, _glob(data_dir, "risk_requests"), root, model_id, data_dir)
+    out = answer_requests(spark, data_dir, _glob(data_dir, "risk_requests"), root, model_id)
     return rs.answered(spark, out).select("request_id", "client_id", "received_at", "risk_score",
                                           "prediction", "risk_label")
 
@@ -50,7 +53,7 @@ def request_risk_monitor(spark: SparkSession, data_dir: str, model_id: str = MOD
                          root: str | None = None) -> DataFrame:
     """Per client and hour of sending: on-time valid requests, high-risk count and mean risk."""
     root = root or fresh_run_dir(spark, "request_risk_monitor")
-    out = answer_requests(spark, _glob(data_dir, "risk_requests"), root, model_id, data_dir)
+    out = answer_requests(spark, data_dir, _glob(data_dir, "risk_requests"), root, model_id)
     sink = f"{root}/monitors/risk_by_client_hour"
     mon.start_risk_monitor(spark, out, sink, f"{root}/checkpoints/risk_monitor").awaitTermination()
     return mon.close_windows(spark, mon.on_time(rs.answered(spark, out)), mon.risk_by_client_hour,
@@ -60,7 +63,7 @@ def request_risk_monitor(spark: SparkSession, data_dir: str, model_id: str = MOD
 def rejection_rate_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Share of requests rejected by validation per 15-minute arrival window, by reason class."""
     root = root or fresh_run_dir(spark, "rejection_rate_windows")
-    out = answer_requests(spark, _glob(data_dir, "risk_requests"), root, MODEL, data_dir)
+    out = answer_requests(spark, data_dir, _glob(data_dir, "risk_requests"), root, MODEL)
     sink = f"{root}/monitors/rejections"
     mon.start_rejection_monitor(spark, out, sink, f"{root}/checkpoints/rejections").awaitTermination()
     return mon.close_windows(spark, rs.arrivals(spark, out), mon.rejections_by_window,
