@@ -282,3 +282,31 @@ c AS (SELECT race, CAST(k AS INTEGER) AS cutoff, count(*) AS n,
   FROM silver CROSS JOIN range(1, 11) r(k) GROUP BY race, k)
 SELECT race, cutoff, n, CASE WHEN fp + tn = 0 THEN 0.0 ELSE fp / (fp + tn) END AS fpr,
   CASE WHEN fn + tp = 0 THEN 0.0 ELSE fn / (fn + tp) END AS fnr, (fp + tp) / n AS selection_rate FROM c"""
+
+CLASSIFICATION_REPORT_SQL = "WITH " + common.fixed_scores_cte() + """,
+c AS (SELECT """ + _COUNTS.format(p="prediction") + """ FROM scored),
+k AS (SELECT *,
+  CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS p0,
+  CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS r0,
+  CASE WHEN 2 * tn + fn + fp = 0 THEN 0.0 ELSE 2 * tn / (2 * tn + fn + fp) END AS f0,
+  CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p1,
+  CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r1,
+  CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1c,
+  CASE WHEN n = 0 THEN 0.0 ELSE (tp + tn) / n END AS acc FROM c)
+SELECT 'class_0' AS row_name, p0 AS precision, r0 AS recall, f0 AS f1, tn + fp AS support FROM k
+UNION ALL SELECT 'class_1', p1, r1, f1c, tp + fn FROM k
+UNION ALL SELECT 'accuracy', acc, acc, acc, n FROM k
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1c) / 2, n FROM k
+UNION ALL SELECT 'weighted avg', (p0 * (tn + fp) + p1 * (tp + fn)) / n, (r0 * (tn + fp) + r1 * (tp + fn)) / n,
+  (f0 * (tn + fp) + f1c * (tp + fn)) / n, n FROM k"""
+
+EQUALIZED_ODDS_GAP_SQL = "WITH " + common.fixed_scores_cte() + """,
+c AS (SELECT race, """ + _COUNTS.format(p="prediction") + """ FROM scored GROUP BY race),
+r AS (SELECT race, CASE WHEN fp + tn = 0 THEN 0.0 ELSE fp / (fp + tn) END AS fpr,
+             CASE WHEN fn + tp = 0 THEN 0.0 ELSE fn / (fn + tp) END AS fnr FROM c WHERE n >= 30)
+SELECT count(*) AS n_groups, max(fpr) - min(fpr) AS fpr_gap, max(fnr) - min(fnr) AS fnr_gap,
+  (SELECT race FROM r ORDER BY fpr DESC, race ASC NULLS LAST LIMIT 1) AS fpr_max_group,
+  (SELECT race FROM r ORDER BY fpr ASC, race ASC NULLS LAST LIMIT 1) AS fpr_min_group,
+  (SELECT race FROM r ORDER BY fnr DESC, race ASC NULLS LAST LIMIT 1) AS fnr_max_group,
+  (SELECT race FROM r ORDER BY fnr ASC, race ASC NULLS LAST LIMIT 1) AS fnr_min_group
+FROM r"""

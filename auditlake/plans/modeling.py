@@ -359,3 +359,10 @@ g AS (SELECT feature, position, avg(abs(contribution)) AS mean_abs_contribution,
              avg(contribution) AS mean_contribution FROM a GROUP BY feature, position)
 SELECT feature, mean_abs_contribution, mean_contribution,
        CAST(row_number() OVER (ORDER BY mean_abs_contribution DESC, position) AS INTEGER) AS rank FROM g"""
+
+ATTRIBUTION_WATERFALL_SQL = "WITH a AS (" + LINEAR_ATTRIBUTIONS_SQL + """),
+o AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY abs(contribution) DESC, position) AS step FROM a)
+SELECT id, CAST(step AS INTEGER) AS step, feature, value, contribution,
+       base_value + sum(contribution) OVER (PARTITION BY id ORDER BY step
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+FROM o"""

@@ -23,6 +23,8 @@ CASES = [
     ("decile_outcome_rates", audits.DECILE_OUTCOME_RATES_SQL),
     ("fpr_wilson_intervals", audits.FPR_WILSON_INTERVALS_SQL),
     ("incumbent_cutoff_sweep", audits.INCUMBENT_CUTOFF_SWEEP_SQL),
+    ("classification_report", audits.CLASSIFICATION_REPORT_SQL),
+    ("equalized_odds_gap", audits.EQUALIZED_ODDS_GAP_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (modeling, "balanced_weights", modeling.BALANCED_WEIGHTS_SQL),
     (modeling, "linear_attributions", modeling.LINEAR_ATTRIBUTIONS_SQL),
     (modeling, "global_importance", modeling.GLOBAL_IMPORTANCE_SQL),
+    (modeling, "attribution_waterfall", modeling.ATTRIBUTION_WATERFALL_SQL),
 ]
 
 
