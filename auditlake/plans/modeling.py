@@ -339,14 +339,14 @@ SELECT is_violent_recid, n_class, CAST(sum(n_class) OVER () AS DOUBLE) / (count(
 FROM c"""
 
 
-def _attributions_sql() -> str:
+def _attributions_sql(rows: str = "split = 'test'") -> str:
     z = {f: f"((CAST({f} AS DOUBLE) - mdl.c_{f}) / mdl.s_{f})" for f in C.FEATURES}
     means = ", ".join(f"avg({z[f]}) AS m_{f}" for f in C.FEATURES)
     base = "mdl.b0 + " + " + ".join(f"mdl.w_{f} * bg.m_{f}" for f in C.FEATURES)
     rows = " UNION ALL ".join(
         f"SELECT id, '{f}' AS feature, CAST({j + 1} AS INTEGER) AS position, CAST({f} AS DOUBLE) AS value, "
         f"mdl.w_{f} * ({z[f]} - bg.m_{f}) AS contribution, {base} AS base_value "
-        f"FROM split_rows CROSS JOIN mdl CROSS JOIN bg WHERE split = 'test'"
+        f"FROM split_rows CROSS JOIN mdl CROSS JOIN bg WHERE {rows}"
         for j, f in enumerate(C.FEATURES))
     return ("WITH " + SPLIT_CTE + ",\n" + common.pivoted_model_cte(C.DEFAULT_MODEL_ID)
             + f",\nbg AS (SELECT {means} FROM split_rows CROSS JOIN mdl WHERE split = 'train')\n" + rows)
@@ -366,3 +366,14 @@ SELECT id, CAST(step AS INTEGER) AS step, feature, value, contribution,
        base_value + sum(contribution) OVER (PARTITION BY id ORDER BY step
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
 FROM o"""
+
+REASON_CODES_SQL = "WITH " + common.MODEL_ROWS_CTE + ",\na AS (" + _attributions_sql("TRUE") + "),\n" + \
+    common.pivoted_model_cte(C.DEFAULT_MODEL_ID) + """,
+m AS (SELECT r.id, """ + common.linear_margin_sql("mdl") + """ AS margin FROM model_rows r CROSS JOIN mdl),
+up AS (SELECT id, feature, row_number() OVER (PARTITION BY id ORDER BY contribution DESC, position) AS k
+       FROM a WHERE contribution > 0)
+SELECT m.id, m.margin,
+  max(CASE WHEN k = 1 THEN feature END) AS reason_1,
+  max(CASE WHEN k = 2 THEN feature END) AS reason_2,
+  max(CASE WHEN k = 3 THEN feature END) AS reason_3
+FROM m LEFT JOIN up ON up.id = m.id GROUP BY m.id, m.margin"""

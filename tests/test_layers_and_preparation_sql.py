@@ -16,6 +16,7 @@ CASES = [
     (modeling, "linear_attributions", modeling.LINEAR_ATTRIBUTIONS_SQL),
     (modeling, "global_importance", modeling.GLOBAL_IMPORTANCE_SQL),
     (modeling, "attribution_waterfall", modeling.ATTRIBUTION_WATERFALL_SQL),
+    (modeling, "reason_codes", modeling.REASON_CODES_SQL),
 ]
 
 
