@@ -225,3 +225,41 @@ def join_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, text: np.nd
     sizes = np.bincount(text, weights=stop - start, minlength=n_texts).astype(np.int64)
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
     return pa.Array.from_buffers(pa.string(), n_texts, [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
+
+
+def take_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """A string column with one value per byte span."""
+    sizes = end - start
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    at = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], sizes)
+    return pa.Array.from_buffers(pa.string(), len(start),
+                                 [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at])])
+
+
+@dataclass
+class Lines:
+    """The lines of a chunk in order, with each line's key span and the text it belongs to."""
+
+    start: np.ndarray
+    end: np.ndarray
+    key_start: np.ndarray
+    key_end: np.ndarray
+    text: np.ndarray
+    number: np.ndarray    # 0-based within its text
+
+
+def lines_of(chunk: TextChunk) -> Lines:
+    """Split at newline bytes; a key span is the line without white space at its ends."""
+    data, offsets = chunk.data, chunk.offsets
+    breaks = np.flatnonzero(data == 10)
+    start = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
+    end = np.sort(np.concatenate([breaks, offsets[1:]]))
+    count = np.diff(np.searchsorted(breaks, offsets)) + 1
+    text = np.repeat(np.arange(len(count)), count)
+    number = np.arange(len(start)) - np.repeat(np.cumsum(count) - count, count)
+    inked = np.append(np.flatnonzero(~SPACE[data]), len(data) + 1)
+    low, high = np.searchsorted(inked, start), np.searchsorted(inked, end)
+    filled = high > low
+    key_start = np.where(filled, inked[low], start)
+    key_end = np.where(filled, inked[high - 1] + 1, start)
+    return Lines(start, end, key_start, key_end, text, number)
