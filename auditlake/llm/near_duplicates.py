@@ -6,15 +6,17 @@ each.  Similar documents differ in few symbols.  Signatures are split into
 ``2 * CHUNKS`` symbols, some chunk has at most one difference (pigeonhole).  So
 each document is filed under every chunk with each one of its symbols left out,
 and two such documents always meet under some key.  At a similarity of 0.8 the
-expected difference is 10 symbols of 50, and a pair meets under no key about
-twice in a million.  Pairs that meet are confirmed on their full shingle sets.
+expected difference is 14 symbols of 72, and a pair meets under no key about
+three times in a million.  Pairs that meet are confirmed on their full shingle sets.
 
-Large groups of copies are not paired with each other:
+Large groups of copies are not paired with each other, as only the groups matter:
 
 * documents with equal shingle sets form one class, and only its smallest id is filed;
 * under each key, members are first compared with the smallest id alone;
-* only members of a key that are still in different components are then compared
-  with each other.
+* under keys of up to ``SMALL_KEY`` members, all that are then still in different
+  components are compared with each other;
+* under larger keys, members are compared with several changing members of other
+  components, again and again until that links nothing more.
 """
 
 from __future__ import annotations
@@ -30,10 +32,14 @@ from auditlake.llm import tables
 from auditlake.llm import wordhash as W
 from auditlake.llm.components import connected_components
 
-CHUNKS, CHUNK = 10, 5
+CHUNKS, CHUNK = 12, 6
 SYMBOLS = CHUNKS * CHUNK
 #: Signatures that differ in more symbols are not compared in full: five deviations above the mean at 0.8.
-FAR_SYMBOLS = 25
+FAR_SYMBOLS = 31
+#: Keys with more members than this are searched through representatives.
+SMALL_KEY, REPRESENTATIVES = 32, 3
+#: The search ends after so many turns in a row without a new link.
+QUIET_TURNS = 2
 
 _rng = np.random.default_rng(7)
 _XOR = _rng.integers(0, 2**63, SYMBOLS, dtype=np.uint64)
@@ -136,6 +142,27 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
             .mapInArrow(_similar(size, percent), "a bigint, b bigint"))
 
 
+def _across_components(met: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Pairs that share a key but are in different components; see the module's text for which."""
+    placed = (met.join(groups, F.col("doc_id") == F.col("node"), "left")
+              .select("key", "n", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    shuffled = [F.struct("component", F.xxhash64("doc_id", F.lit(turn * REPRESENTATIVES + i)).alias("order"), "doc_id")
+                for i in range(REPRESENTATIVES)]
+    # Representatives come from the components with the smallest and the largest name.
+    chosen = F.array(*[end(x) for x in shuffled for end in (F.min, F.max)])
+    open_keys = (placed.groupBy("key").agg(chosen.alias("chosen"), F.min("component").alias("x"),
+                                           F.max("component").alias("y")).where("x != y").select("key", "chosen"))
+    placed = tables.stored(placed.join(open_keys, "key"), "open-keys")
+    large = (placed.where(F.col("n") > SMALL_KEY).select("doc_id", F.explode(
+                F.filter("chosen", lambda x: x["component"] != F.col("component"))).alias("other"))
+             .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")))
+    if turn:
+        return large
+    small = placed.where(F.col("n") <= SMALL_KEY).select("key", "doc_id", "component")
+    pairs = small.toDF("key", "a", "ca").join(small.toDF("key", "b", "cb"), "key").where("a < b AND ca != cb")
+    return large.union(pairs.select("a", "b"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets overlap by at least ``percent`` % of their union.
 
@@ -159,16 +186,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                                      classes, docs, shingle_words, percent), "links")
     groups = connected_components(links)
 
-    # Under a key of three or more, members outside the hub's component may still be linked among themselves.
-    placed = (met.where("n > 2").join(groups, F.col("doc_id") == F.col("node"), "left")
-              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    placed = tables.stored(placed.join(open_keys.select("key"), "key", "left_semi"), "open-keys")
-    left, right = placed.toDF("key", "a", "ca"), placed.toDF("key", "b", "cb")
-    across = left.join(right, "key").where("a < b AND ca != cb").select("a", "b")
-    more = tables.stored(_confirmed(across, classes, docs, shingle_words, percent), "links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    turn = quiet = 0
+    while quiet < QUIET_TURNS:
+        pairs = _across_components(met.where("n > 2"), groups, turn)
+        more = tables.stored(_confirmed(pairs, classes, docs, shingle_words, percent), "links")
+        turn, quiet = turn + 1, quiet + 1
+        if not more.isEmpty():
+            quiet = 0
+            links = links.union(more)
+            groups = connected_components(links)
 
     named = (classes.select(*same, F.col("doc_id").alias("first_id"))
              .join(groups, F.col("first_id") == F.col("node"), "left")
