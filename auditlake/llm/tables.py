@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.storage import fresh_run_dir, materialize
@@ -23,3 +25,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The partition count the cluster's owner chose for shuffles; groups are sized by it."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
