@@ -47,11 +47,11 @@ class Leads:
 
     def of(self, chunk: W.TextChunk, words: W.Words) -> np.ndarray:
         """The lead of every word of a chunk."""
-        data = W.LOWER[chunk.data]
+        hashes = W.SpanHasher(W.LOWER[chunk.data])
         out = np.full(len(words.hash), OTHER)
         for size in range(1, _LONGEST + 1):
             long = np.flatnonzero(words.end - words.start >= size)
-            at = W.in_sorted(W.span_hashes(data, words.start[long], words.start[long] + size), self.hashes)
+            at = W.in_sorted(hashes(words.start[long], words.start[long] + size), self.hashes)
             out[long[at >= 0]] = self.ids[at[at >= 0]]
         return out
 

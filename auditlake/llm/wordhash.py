@@ -126,13 +126,22 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.count)
 
 
+class SpanHasher:
+    """64-bit hashes of any byte spans of some data, after one pass over the data."""
+
+    def __init__(self, data: np.ndarray):
+        n = len(data)
+        up, self.down = powers(_BASE, n + 1)
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * up[:n], out=self.sums[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.down[start])
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span ``data[start:end]``."""
-    n = len(data)
-    up, down = powers(_BASE, n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:n], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start])
+    return SpanHasher(data)(start, end)
 
 
 def words_of(chunk: TextChunk, lower: bool = False) -> Words:
