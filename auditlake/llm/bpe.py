@@ -21,16 +21,19 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditlake.llm import tables
+from auditlake.llm.wordhash import text_chunks
 
-#: Encoded words that a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 400_000
+#: Entries in each of a task's lookup tables; a table is emptied when full.
+REMEMBERED = 200_000
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Unicode white space; Python's own split also cuts at 0x1C-0x1F.
@@ -71,13 +74,13 @@ class TokenAutomaton:
             self.copied_from.append(self.leads_to[u])
             self.lost.append(v)
             self.leads_to[u] = step + 1
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
         self.words: dict[str, str] = {}   # runs without white space
         self.pieces: dict[str, str] = {}  # the pieces that they split into
 
     def has_arc(self, state: int, token: int) -> bool:
         """Whether a token can be read in a state; state ``s`` was made by merge ``s - 1``."""
-        key = (state, token)
+        key = state << 20 | token
         known = self.arcs.get(key)
         if known is None:
             while True:
@@ -92,6 +95,8 @@ class TokenAutomaton:
                 else:
                     known = True
                     break
+            if len(self.arcs) >= REMEMBERED:
+                self.arcs.clear()
             self.arcs[key] = known
         return known
 
@@ -129,7 +134,7 @@ class TokenAutomaton:
 
     def _encoded(self, word: str) -> str:
         """Ids of a run without white space."""
-        if len(self.words) >= REMEMBERED_WORDS:
+        if len(self.words) >= REMEMBERED:
             self.words.clear()
         # Each capital sigma becomes the plain small one, wherever it stands.
         lower = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
@@ -139,7 +144,7 @@ class TokenAutomaton:
         return ids
 
     def _spelled(self, piece: str) -> str:
-        if len(self.pieces) >= REMEMBERED_WORDS:
+        if len(self.pieces) >= REMEMBERED:
             self.pieces.clear()
         ids = " ".join(map(str, self.spell("".join(map(self.letters.__getitem__, piece.encode())))))
         if len(piece) < 100:
@@ -161,44 +166,39 @@ class TokenAutomaton:
         return " ".join(map(self.labels.__getitem__, ids.split(" "))) if ids else ""
 
 
-class Codec:
-    """Encoding and decoding columns with the vocabulary file at ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        with open(path, encoding="utf-8") as file:
-            self.shared = spark.sparkContext.broadcast(TokenAutomaton(json.load(file)))
-
-    def encode(self, text: Column) -> Column:
-        """A text's token ids: decimal numbers joined by one space.  NULL counts as empty."""
-        shared = self.shared
-
-        def run(texts: pa.Array) -> pa.Array:
-            encode = shared.value.encode
-            return pa.array([encode(t.as_py() or "") for t in texts], pa.string())
-        return F.arrow_udf(run, "string")(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The text that a column of ``encode`` stands for.
-
-        Tokens keep their end-of-word marks and are joined by spaces, as this kind
-        of vocabulary has no other decoding rule.
-        """
-        shared = self.shared
-
-        def run(column: pa.Array) -> pa.Array:
-            decode = shared.value.decode
-            return pa.array([decode(t.as_py() or "") for t in column], pa.string())
-        return F.arrow_udf(run, "string")(ids)
-
-
-def token_count(ids: Column) -> Column:
-    """How many ids a column of ``Codec.encode`` holds."""
-    return F.when(ids == "", 0).otherwise(F.length(ids) - F.length(F.translate(ids, " ", "")) + 1).cast("bigint")
-
-
-def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None):
+def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Encode ``text`` with the vocabulary file at a path, and decode the ids again.
+
+    Returns the other columns of ``docs`` and, replacing columns of those names,
+    ``n_tokens``, ``ids`` (decimal numbers joined by one space) and ``decoded``: the
+    tokens' labels with their end-of-word marks, joined by spaces, as this kind of
+    vocabulary has no other decoding rule.  NULL counts as an empty text, which has no
+    tokens.
+    """
+    with open(vocabulary, encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(TokenAutomaton(json.load(file)))
+    new = ["n_tokens", "ids", "decoded"]
+    kept = [c for c in docs.columns if c != "text" and c not in new]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = shared.value
+        # Small output batches: ids and labels take several times the space of the text.
+        for chunk in text_chunks(batches):
+            ids = [automaton.encode(t.as_py() or "") for t in chunk.rows.column("text")]
+            columns = [chunk.rows.column(c) for c in kept]
+            columns += [pa.array([x.count(" ") + 1 if x else 0 for x in ids], pa.int64()), pa.array(ids, pa.string()),
+                        pa.array(map(automaton.decode, ids), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, *new])
+
+    fields = [docs.schema[c] for c in kept]
+    added = [T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.StringType()),
+             T.StructField("decoded", T.StringType())]
+    return docs.select(*kept, "text").mapInArrow(run, T.StructType(fields + added))
+
+
+def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Per document: number of tokens, and digests of the ids and of the decoded text."""
-    codec = Codec(spark, vocabulary or tables.tokenizer_file("word_bpe_49k.json"))
-    docs = tables.load(spark, data_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return docs.select("doc_id", token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    docs = tables.load(spark, data_dir, "documents").select("doc_id", "text")
+    tokens = tokenize(docs, vocabulary or tables.tokenizer_file("word_bpe_49k.json"))
+    return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))

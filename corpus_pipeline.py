@@ -43,9 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every remaining document, with the text that they decode to."""
-    codec = bpe.Codec(spark, tables.tokenizer_file("word_bpe_49k.json"))
-    ids = docs.select("doc_id", "lang", "source", codec.encode(F.col("text")).alias("ids"))
-    return ids.select("*", bpe.token_count(F.col("ids")).alias("n_tokens"), codec.decode(F.col("ids")).alias("decoded"))
+    return bpe.tokenize(docs.select("doc_id", "lang", "source", "text"), tables.tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
