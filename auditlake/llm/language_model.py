@@ -193,7 +193,7 @@ def _parts(shared):
                 [pa.array(word[runs].view(np.int64)), pa.array(np.diff(np.append(runs, len(word))), pa.int32())], ["word", "times"]))
             yield pa.record_batch({
                 "doc_id": chunk.rows.column("doc_id"), "n_words": words.count,
-                "n_known": np.bincount(text[found], minlength=n), "weight": weight, "leads": spelled, "rare": lists})
+                "n_known": np.bincount(text[found], minlength=n), "weight": pa.array(weight, pa.float64()), "leads": spelled, "rare": lists})
     return run
 
 
