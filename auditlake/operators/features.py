@@ -10,7 +10,7 @@ from auditlake import config as C
 
 def any_count_flag(a: Column, b: Column) -> Column:
     """1 if ``a + b > 0``, else 0; a NULL in either gives 0."""
-    return F.when(a + b > 0, F.lit(1)).otherwise(F.lit(0))
+    return F.when(a.cast("bigint") + b.cast("bigint") > 0, F.lit(1)).otherwise(F.lit(0))
 
 
 def clamped_rate(count: Column, age: Column, cap: int | None = C.DENSITY_YEARS_CAP,
@@ -19,7 +19,7 @@ def clamped_rate(count: Column, age: Column, cap: int | None = C.DENSITY_YEARS_C
 
     ``least`` skips NULL, so with the cap a NULL age counts as ``cap`` years.
     """
-    years = age - F.lit(adult_age)
+    years = age.cast("bigint") - F.lit(adult_age)
     if cap is not None:
         years = F.least(years, F.lit(cap))
     return count.cast("double") / F.greatest(years, F.lit(1)).cast("double")

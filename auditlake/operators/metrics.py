@@ -159,7 +159,8 @@ def approx_auc(df: DataFrame, score: str, label: str, n_ranges: int = 2000,
     # Cut points to the driver (at most n_ranges numbers), then a binary search per row.
     probs = [i / n_ranges for i in range(1, n_ranges)]
     cuts = sorted({c for c in rows.stat.approxQuantile("_s", probs, 1.0 / accuracy) if c is not None})
-    splits = [float("-inf")] + cuts + [float("inf")]
+    # Without any rows there is no cut point, but the ranges need one.
+    splits = [float("-inf")] + (cuts or [0.0]) + [float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="_s", outputCol="_r").transform(rows)
     per_range = ranged.groupBy("_r").agg(F.count_if(F.col("_y") == 1).alias("_pos"),
                                          F.count_if(F.col("_y") == 0).alias("_neg"))

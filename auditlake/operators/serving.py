@@ -116,8 +116,10 @@ def population_stability(reference: DataFrame, current: DataFrame, features: Seq
     def binned(df: DataFrame, side: str) -> DataFrame:
         j = df.join(F.broadcast(ranges), "feature")
         width = F.col("_hi") - F.col("_lo")
-        k = F.floor((F.col("x") - F.col("_lo")) * F.lit(float(bins)) / width) + 1
-        b = F.when(width == 0, 1).otherwise(F.least(F.greatest(k, F.lit(1)), F.lit(bins))).cast("int")
+        # Clamped before rounding: any finite number has a bin, however large.
+        place = F.least(F.greatest((F.col("x") - F.col("_lo")) * F.lit(float(bins)) / width, F.lit(0.0)),
+                        F.lit(float(bins - 1)))
+        b = F.when(width == 0, 1).otherwise(F.floor(place) + 1).cast("int")
         return j.groupBy("feature", b.alias("bin")).agg(F.count(F.lit(1)).alias(f"n_{side}"))
 
     grid = ranges.select("feature", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

@@ -25,8 +25,8 @@ def class_quotas(rows: DataFrame, label: str = C.LABEL,
     with_t = counts.select(label, "n_c", n.alias("_n"), t.alias("_t"))
     with_base = with_t.select(
         label, "n_c", "_n", "_t",
-        F.expr("(_t * n_c) div _n").cast("bigint").alias("_base"),
-        F.expr("pmod(_t * n_c, _n)").alias("_rem"))
+        F.expr("(CAST(_t AS DECIMAL(19, 0)) * CAST(n_c AS DECIMAL(18, 0))) div _n").alias("_base"),
+        F.expr("(CAST(_t AS DECIMAL(19, 0)) * CAST(n_c AS DECIMAL(18, 0))) % _n").alias("_rem"))
     order = Window.orderBy(F.col("_rem").desc(), F.col(label).asc())
     spare = F.col("_t") - F.sum("_base").over(everything)
     ranked = with_base.withColumn("_extra_rank", F.row_number().over(order)).withColumn("_spare", spare)
@@ -34,6 +34,18 @@ def class_quotas(rows: DataFrame, label: str = C.LABEL,
     return ranked.select(label, "n_c", quota.cast("bigint").alias("quota"))
 
 
+def with_label_value(rows: DataFrame, per_label: DataFrame, value: str, label: str = C.LABEL) -> DataFrame:
+    """Add a per-label ``value`` to every row, from a table with one row per label.
+
+    The table becomes one map that every task gets.  A join on the label would
+    send all rows of one of its few values to the same task.
+    """
+    entry = F.struct(F.col(label), F.col(value))
+    known = per_label.agg(F.map_from_entries(F.collect_list(entry)).alias("_by_label"))
+    return (rows.crossJoin(F.broadcast(known))
+            .withColumn(value, F.element_at("_by_label", F.col(label))).drop("_by_label"))
+
+
 def stratified_split(rows: DataFrame, label: str = C.LABEL, key: str = C.ID,
                      seed: int = C.SPLIT_SEED, test_fraction: float = C.TEST_FRACTION,
                      hex_digits: int = 4) -> DataFrame:
@@ -55,16 +67,15 @@ def stratified_split(rows: DataFrame, label: str = C.LABEL, key: str = C.ID,
     before = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(F.col(label).alias("_o_label"), F.col("_bucket").alias("_o_bucket"),
                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    quotas = class_quotas(rows, label, test_fraction).select(
-        F.col(label).alias("_q_label"), "quota")
+    quotas = class_quotas(rows, label, test_fraction)
     placed = (hashed.join(offsets, (F.col(label) == F.col("_o_label"))
-                          & (F.col("_bucket") == F.col("_o_bucket")))
-              .join(quotas, F.col(label) == F.col("_q_label")))
+                          & (F.col("_bucket") == F.col("_o_bucket"))))
+    placed = with_label_value(placed, quotas, "quota", label)
     inside = Window.partitionBy(label, "_bucket").orderBy("_h", key)
     rank = F.col("_offset") + F.row_number().over(inside)
     split = F.when(rank <= F.col("quota"), F.lit("test")).otherwise(F.lit("train"))
     return placed.withColumn("split", split).drop(
-        "_h", "_bucket", "_o_label", "_o_bucket", "_offset", "_q_label", "quota")
+        "_h", "_bucket", "_o_label", "_o_bucket", "_offset", "quota")
 
 
 def split_summary(split_rows: DataFrame, label: str = C.LABEL) -> DataFrame:

@@ -35,19 +35,15 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
-def training_layout(df: DataFrame, key: str = C.ID, rows_per_partition: int = 1_000_000,
-                    min_partitions: int = 8) -> DataFrame:
-    """Lay a training input out by key: a partition count set by the data size, rows in key order.
-
-    MLlib draws bootstrap samples and initial states per partition, so the
-    same seed gives the same model only if partition contents and order are
-    fixed.  Range-partitioning by the key into a count derived from the row
-    count (not from the cluster) makes a seeded fit reproducible on any
-    cluster, while large inputs still get many partitions.
+def training_layout(df: DataFrame, key: str = C.ID, partitions: int = 16) -> DataFrame:
+    """Lay a training input out by a hash of its key, in key order within each partition.
+
+    MLlib draws bootstrap samples and initial states per partition, so the same
+    seed gives the same model only if partition contents and order are fixed.  The
+    number of partitions is a setting of the fit, like the seed: it depends on
+    neither the data's size nor the cluster.  Raise it for large inputs.
     """
-    n = df.count()
-    parts = max(min_partitions, -(-n // rows_per_partition))
-    return df.repartitionByRange(parts, key).sortWithinPartitions(key)
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def _double_literal(x: float) -> str:
@@ -122,17 +118,15 @@ def fit_random_forest(train: DataFrame, weight_col: str = "weight", label: str =
 def fit_gradient_boosting(train: DataFrame, label: str = C.LABEL, features: list[str] = C.FEATURES,
                           rounds: int = 200, step: float = 0.1, max_depth: int = 4,
                           seed: int = C.SPLIT_SEED, max_bins: int = 128,
-                          max_leaf_minimum: int = 100) -> PipelineModel:
+                          min_leaf_rows: int = 100) -> PipelineModel:
     """Unweighted boosted trees on unscaled features.
 
-    Leaves keep at least ``min(max_leaf_minimum, rows / 10)`` rows: 200
-    rounds of depth-4 trees otherwise spend their later rounds fitting label
-    noise (held-out AUC fell from about 0.61 to 0.575 on the smaller test
-    tables), while a tiny table still gets trees that split.  Boosting rounds
-    are sequential; MLlib checkpoints every 10 rounds to the session's
-    checkpoint folder so the lineage stays short.
+    Leaves keep at least ``min_leaf_rows`` rows, at every data size: 200 rounds of
+    depth-4 trees otherwise spend their later rounds fitting label noise.  On a table
+    of a few hundred rows that leaves hardly any splits.  Boosting rounds are
+    sequential; MLlib checkpoints every 10 rounds to the session's checkpoint folder
+    so the lineage stays short.
     """
-    min_leaf_rows = max(1, min(max_leaf_minimum, train.count() // 10))
     stages = [VectorAssembler(inputCols=features, outputCol="x"),
               GBTClassifier(featuresCol="x", labelCol=label, maxIter=rounds, stepSize=step,
                             maxDepth=max_depth, seed=seed, maxBins=max_bins, checkpointInterval=10,

@@ -23,9 +23,6 @@ from auditlake.storage import LayerStore, fresh_run_dir
 
 KEY_NULL_COLUMNS = ["is_violent_recid", "v_decile_score", "age", "priors_count14", "race"]
 DESCRIBE_COLUMNS = ["age", "priors_count14", "prior_crime_density", "charge_severity_score"]
-BRONZE_REPORT_COLUMNS = ["source_file", "line_no", "id", "age", "race", "sex", "priors_count14",
-                         "priors_count24", "c_charge_degree", "is_violent_recid", "v_decile_score",
-                         "screening_date"]
 
 
 def _store(spark: SparkSession, job: str, root: str | None) -> LayerStore:
@@ -100,7 +97,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -
     """Raw CSV export lines -> bronze layer (valid lines) and quarantine (rejected lines)."""
     store = _store(spark, "bronze_ingest", root)
     written = write_bronze(spark, store, read_table(spark, data_dir, "screening_extracts"))
-    return written.select(*BRONZE_REPORT_COLUMNS)
+    return written
 
 
 def extract_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:

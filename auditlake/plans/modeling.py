@@ -73,12 +73,9 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_train(rows: DataFrame) -> DataFrame:
     """Training rows with their label's balanced weight.
 
-    The weight table has one row per label value; adaptive execution
-    broadcasts it once its measured size is known to be small.
     """
     train = _train(rows)
-    weights = spl.balanced_weights(train).select(F.col(C.LABEL).alias("_wl"), "weight")
-    return train.join(weights, F.col(C.LABEL) == F.col("_wl")).drop("_wl")
+    return spl.with_label_value(train, spl.balanced_weights(train), "weight")
 
 
 # ---------------------------------------------------------- fixed-model explanations
@@ -139,7 +136,7 @@ def _logistic(spark: SparkSession, rows: DataFrame, runs: tr.RunLog) -> tuple:
     test_scored = lin.score(_test(rows), linear)
     metrics = _evaluate(test_scored, "margin")
     params = {"model": "logistic", "class_weight": "balanced", "C": 1.0, "max_iter": 1000,
-              "seed": C.SPLIT_SEED}
+              "seed": C.SPLIT_SEED, "features": ",".join(C.FEATURES)}
     run_id = runs.log("logistic", params, {"roc_auc": metrics["roc_auc"], "f1": metrics["f1"]}, model)
     means = lin.background_means(_train(rows), linear)
     means.write.mode("overwrite").parquet(f"{runs.root}/models/{run_id}-background")
@@ -163,20 +160,18 @@ def _fit_trees(rows: DataFrame, kind: str, **kw) -> tuple:
     else:
         model = tr.fit_gradient_boosting(_train(rows), **kw)
         params = {"model": kind, "n_estimators": kw.get("rounds", 200), "learning_rate": 0.1,
-                  "max_depth": kw.get("max_depth", 4), "min_samples_leaf": "min(100, n_train // 10)",
+                  "max_depth": kw.get("max_depth", 4), "min_samples_leaf": 100,
                   "seed": C.SPLIT_SEED}
     return model, params
 
 
 def _log_trees(rows: DataFrame, runs: tr.RunLog, kind: str, model: PipelineModel, params: dict) -> dict:
-    """Save and log a tree model, reload it, and evaluate the reloaded model on the test split."""
-    run_id = runs.log(kind, params, {}, model)
-    reloaded = runs.load_model(run_id)
-    scored = tr.positive_probability(reloaded, _test(rows))
+    """Score the test split once, then save the model and log its one run with settings and metrics."""
+    scored = materialize(tr.positive_probability(model, _test(rows)), f"{runs.root}/scored/{kind}")
     metrics = _evaluate(scored, "probability_1")
-    runs.log(f"{kind}_evaluation", {"model_run_id": run_id},
-             {"roc_auc": metrics["roc_auc"], "f1": metrics["f1"]}, None)
-    return {"run_id": run_id, "model": reloaded, "scored": scored, **metrics}
+    params = params | {"features": ",".join(C.FEATURES)}
+    run_id = runs.log(kind, params, {"roc_auc": metrics["roc_auc"], "f1": metrics["f1"]}, model)
+    return {"run_id": run_id, "model": runs.load_model(run_id), "scored": scored, **metrics}
 
 
 def _trees(spark: SparkSession, rows: DataFrame, runs: tr.RunLog, kind: str, **kw) -> dict:

@@ -76,6 +76,4 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str, root: str | None =
     out = f"{root}/bronze_stream"
     bs.start_ingest(spark, _glob(data_dir, "screening_extracts"), out,
                     f"{root}/checkpoints/bronze").awaitTermination()
-    return bs.bronze_rows(spark, out).select(
-        "source_file", "line_no", "id", "age", "race", "priors_count14", "is_violent_recid",
-        "v_decile_score")
+    return bs.bronze_rows(spark, out)

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.functions import trim_ws
+
 # The export's 25 columns in file order; ``priors_count`` appears twice.
 EXPORT_HEADER = [
     "id", "c_case_number", "screening_date", "sex", "age", "age_cat", "race", "juv_fel_count",
@@ -74,7 +76,7 @@ def field_value(raw: Column) -> Column:
     body = (F.when(closed, F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"'))
             .when(raw.startswith('"'), F.regexp_replace(raw.substr(F.lit(2), F.length(raw)), '""', '"'))
             .otherwise(raw))
-    return F.trim(body)
+    return trim_ws(body)
 
 
 def typed(value: Column, spark_type: str) -> Column:
@@ -121,7 +123,7 @@ def to_bronze(valid: DataFrame) -> DataFrame:
     """
     n = len(BRONZE_NAMES)
     raw = valid.select(F.col("file_name").alias("source_file"), "line_no",
-                       *[F.trim(F.element_at("fields", i + 1)).alias(f"_r{i}") for i in range(n)])
+                       *[trim_ws(F.element_at("fields", i + 1)).alias(f"_r{i}") for i in range(n)])
     text = raw.select("source_file", "line_no",
                       *[field_value(F.col(f"_r{i}")).alias(f"_x{i}") for i in range(n)])
     cols = []

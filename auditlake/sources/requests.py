@@ -48,6 +48,17 @@ def first_arrivals(requests: DataFrame, key: str = "request_id") -> DataFrame:
     return best.select(key, *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
+def _is_one_value(body: Column) -> Column:
+    """Whether a text is one JSON value with nothing after it.
+
+    Spark's JSON functions stop at the end of the first value.  Inside an array
+    and inside an object, anything that follows it changes the count or fails.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    named = F.size(F.json_object_keys(F.concat(F.lit('{"b":'), body, F.lit("}"))))
+    return (listed == 1) & (named == 1)
+
+
 def validate_requests(arrivals: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``error`` (NULL when valid) and the nine parsed inputs (NULL on rejected rows).
 
@@ -59,7 +70,7 @@ def validate_requests(arrivals: DataFrame, body: str = "body") -> DataFrame:
     fields = list(enumerate(REQUEST_FIELDS))
     parsed = arrivals.select(
         "*", F.json_object_keys(b).alias("_keys"), F.from_json(b, _TEXT_SCHEMA).alias("_text"),
-        F.rtrim(b).endswith("}").alias("_closed"))
+        _is_one_value(b).alias("_closed"))
     trimmed = parsed.select("*", *[trim_ws(F.col(f"_text.{f}")).alias(f"_t{j}") for j, f in fields])
     numbers = trimmed.select("*", *[
         F.when(F.col(f"_t{j}").rlike(DECIMAL_NUMBER), F.col(f"_t{j}")).try_cast("double").alias(f"_d{j}")

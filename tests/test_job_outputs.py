@@ -67,8 +67,8 @@ def test_modeling_job_logs_saves_reports_and_chooses_logistic(spark, sf0001):
     runs = tr.RunLog(spark, root).runs()
     logged = {r.run_name: r for r in runs.collect()}
     assert {"logistic", "random_forest", "gradient_boosting"} <= set(logged)
-    assert all("roc_auc" in logged[n].metrics for n in ("logistic", "random_forest_evaluation",
-                                                          "gradient_boosting_evaluation"))
+    assert all("roc_auc" in logged[n].metrics for n in ("logistic", "random_forest",
+                                                          "gradient_boosting"))
     assert np.isclose(logged["logistic"].metrics["roc_auc"], out["logistic"].roc_auc)
     reports = spark.read.parquet(f"{root}/reports/classification_report")
     assert reports.select("model").distinct().count() == 3 and reports.count() == 15
