@@ -44,7 +44,9 @@ SAMPLE_ROWS = 20_000
 #: Insult entries: word beginnings of these lengths, and whole words.
 STEMS = range(4, 9)
 MIN_DOCS, MIN_SHARE, MIN_LOG_ODDS, MAX_ENTRIES = 3, 0.005, 3.0, 20_000
-REMEMBERED_WORDS = 500_000
+#: Tagged words that a task remembers; the table is emptied when full.
+REMEMBERED_WORDS = 100_000
+_PLAIN, _PLAIN_END = (OTHER, 1.0, False), (OTHER, 1.0, True)
 
 
 def _target(state: int, tag: int) -> int:
@@ -97,7 +99,9 @@ class Grammar:
         word = token.strip("\"'.,;:!?()[]{}|#$%&*<>-_~`=+/\\")
         weight = max((self.insults.get(e, 0.0) for e in entries_of(word)), default=0.0)
         tag = self.fixed.get(word, INSULT if weight else OTHER)
-        out = (tag, weight if tag == INSULT else 1.0, token[-1] in ".!?;")
+        ends = token[-1] in ".!?;"
+        # Most words are plain; they share two tuples.
+        out = (tag, weight if tag == INSULT else 1.0, ends) if tag else _PLAIN_END if ends else _PLAIN
         if len(self.known) >= REMEMBERED_WORDS:
             self.known.clear()
         if len(token) < 100:
