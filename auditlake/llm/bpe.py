@@ -78,6 +78,11 @@ class TokenAutomaton:
         self.words: dict[str, str] = {}   # runs without white space
         self.pieces: dict[str, str] = {}  # the pieces that they split into
 
+    def forget(self) -> None:
+        """Empty the lookup tables."""
+        for table in (self.arcs, self.words, self.pieces):
+            table.clear()
+
     def has_arc(self, state: int, token: int) -> bool:
         """Whether a token can be read in a state; state ``s`` was made by merge ``s - 1``."""
         key = state << 20 | token
@@ -189,6 +194,7 @@ def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
             columns += [pa.array([x.count(" ") + 1 if x else 0 for x in ids], pa.int64()), pa.array(ids, pa.string()),
                         pa.array(map(automaton.decode, ids), pa.string())]
             yield pa.RecordBatch.from_arrays(columns, [*kept, *new])
+        automaton.forget()  # the worker process may go on to other tasks
 
     fields = [docs.schema[c] for c in kept]
     added = [T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.StringType()),

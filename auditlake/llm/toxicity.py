@@ -45,7 +45,7 @@ SAMPLE_ROWS = 20_000
 STEMS = range(4, 9)
 MIN_DOCS, MIN_SHARE, MIN_LOG_ODDS, MAX_ENTRIES = 3, 0.005, 3.0, 20_000
 #: Tagged words that a task remembers; the table is emptied when full.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 50_000
 _PLAIN, _PLAIN_END = (OTHER, 1.0, False), (OTHER, 1.0, True)
 
 
