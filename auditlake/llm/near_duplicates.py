@@ -16,7 +16,10 @@ Large groups of copies are not paired with each other, as only the groups matter
 * under keys of up to ``SMALL_KEY`` members, all that are then still in different
   components are compared with each other;
 * under larger keys, members are compared with several changing members of other
-  components, again and again until that links nothing more.
+  components, again and again until that links nothing more;
+* the members that are then still outside a large key's main component are compared
+  with all others, so that no link is missed.  The join that does this weighs the
+  signatures and set sizes of a pair first and puts out only pairs that may be similar.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.llm import tables
@@ -38,8 +41,6 @@ SYMBOLS = CHUNKS * CHUNK
 FAR_SYMBOLS = 31
 #: Keys with more members than this are searched through representatives.
 SMALL_KEY, REPRESENTATIVES = 32, 3
-#: The search ends after so many turns in a row without a new link.
-QUIET_TURNS = 2
 
 _rng = np.random.default_rng(7)
 _XOR = _rng.integers(0, 2**63, SYMBOLS, dtype=np.uint64)
@@ -47,7 +48,7 @@ _ODD = _rng.integers(0, 2**63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uin
 #: Shingle hashes are cut to their top 48 bits, so that they do not depend on the chunk a text came in.
 _TOP = np.uint64(2**64 - 2**16)
 
-_SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature binary"
+_SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature array<bigint>"
 
 
 def _signatures(sets: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -67,17 +68,17 @@ def _sketches(size: int):
             runs = W.run_starts(text)
             filled = text[runs]
             sums = np.zeros((2, n), np.uint64)
-            signatures: list[bytes | None] = [None] * n
+            signatures = np.zeros((n, SYMBOLS), np.uint8)
             if len(runs):
                 sets = W.mix(sets & _TOP)
                 sums[0, filled] = np.add.reduceat(sets, runs)
                 sums[1, filled] = np.add.reduceat(W.mix(sets + np.uint64(1)), runs)
-                for i, row in zip(filled.tolist(), _signatures(sets, runs)):
-                    signatures[i] = row.tobytes()
+                signatures[filled] = _signatures(sets, runs)
             yield pa.record_batch({
                 "doc_id": chunk.rows.column("doc_id"), "n_shingles": np.bincount(text, minlength=n),
                 "set_a": sums[0].view(np.int64), "set_b": sums[1].view(np.int64),
-                "signature": pa.array(signatures, pa.binary())})
+                "signature": pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * (SYMBOLS // 8),
+                                                      signatures.ravel().view(np.int64))})
     return run
 
 
@@ -86,7 +87,7 @@ def _filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8)
+        marks = batch.column("signature").flatten().to_numpy().view(np.uint8)
         marks = marks.reshape(-1, CHUNKS, CHUNK).astype(np.int64)
         keys = []
         for out in range(CHUNK):
@@ -99,15 +100,17 @@ def _filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": np.concatenate(keys, axis=1).ravel(), "doc_id": np.repeat(ids, SYMBOLS)})
 
 
-def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures differ in few enough symbols."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SYMBOLS)
-                for c in ("sig_a", "sig_b"))
-        near = (a != b).sum(axis=1) <= FAR_SYMBOLS
-        yield batch.select(["a", "b"]).filter(pa.array(near))
+def _may_be_similar(percent: int) -> Column:
+    """Whether set sizes and signatures allow a pair with ``size_a, size_b, sig_a, sig_b`` to be similar."""
+    differing = F.lit(0)
+    for i in range(SYMBOLS // 8):
+        # Each byte's lowest bit comes to tell whether the byte, one symbol, differs.
+        x = F.col("sig_a")[i].bitwiseXOR(F.col("sig_b")[i])
+        for bits in (4, 2, 1):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, bits))
+        differing += F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
+    return ((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+            & (differing <= FAR_SYMBOLS))
 
 
 def _similar(size: int, percent: int):
@@ -131,10 +134,10 @@ def _similar(size: int, percent: int):
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    marks = classes.select("doc_id", "signature")
+    marks = classes.select("doc_id", "n_shingles", "signature")
     pairs = (pairs.distinct()
-             .join(marks.toDF("a", "sig_a"), "a").join(marks.toDF("b", "sig_b"), "b")
-             .mapInArrow(_close, "a bigint, b bigint"))
+             .join(marks.toDF("a", "size_a", "sig_a"), "a").join(marks.toDF("b", "size_b", "sig_b"), "b")
+             .where(_may_be_similar(percent)).select("a", "b"))
     pairs = tables.stored(pairs, "candidate-pairs")
     texts = docs.select("doc_id", "text")
     # The smaller id comes first: it may have very many partners, and the next join spreads those again.
@@ -163,6 +166,23 @@ def _across_components(met: DataFrame, groups: DataFrame, turn: int) -> DataFram
     return large.union(pairs.select("a", "b"))
 
 
+def _still_apart(met: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs that share a large key, are in different components and may be similar."""
+    placed = (met.where(F.col("n") > SMALL_KEY).join(groups, F.col("doc_id") == F.col("node"), "left")
+              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
+    open_keys = (parts.groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
+                                          F.count("*").alias("parts")).where("parts > 1").select("key", "main"))
+    placed = tables.stored(placed.join(open_keys, "key")
+                           .join(classes.select("doc_id", "n_shingles", "signature"), "doc_id")
+                           .select("key", "doc_id", "component", "n_shingles", "signature", "main"), "open-keys")
+    outside = placed.where("component != main").drop("main").toDF("key", "a", "ca", "size_a", "sig_a")
+    others = placed.toDF("key", "b", "cb", "size_b", "sig_b", "main")
+    pairs = outside.join(others, (outside["key"] == others["key"]) & F.expr("ca != cb AND (cb = main OR a < b)")
+                         & _may_be_similar(percent))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets overlap by at least ``percent`` % of their union.
 
@@ -186,15 +206,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                                      classes, docs, shingle_words, percent), "links")
     groups = connected_components(links)
 
-    turn = quiet = 0
-    while quiet < QUIET_TURNS:
-        pairs = _across_components(met.where("n > 2"), groups, turn)
-        more = tables.stored(_confirmed(pairs, classes, docs, shingle_words, percent), "links")
-        turn, quiet = turn + 1, quiet + 1
-        if not more.isEmpty():
-            quiet = 0
+    met = met.where("n > 2")
+    turn, searching = 0, True
+    while searching:
+        more = tables.stored(_confirmed(_across_components(met, groups, turn), classes, docs, shingle_words, percent),
+                             "links")
+        turn, searching = turn + 1, not more.isEmpty()
+        if searching:
             links = links.union(more)
             groups = connected_components(links)
+    more = _confirmed(_still_apart(met, groups, classes, percent), classes, docs, shingle_words, percent)
+    groups = connected_components(links.union(more))
 
     named = (classes.select(*same, F.col("doc_id").alias("first_id"))
              .join(groups, F.col("first_id") == F.col("node"), "left")

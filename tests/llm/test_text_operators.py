@@ -90,6 +90,27 @@ def test_near_duplicates(docs, texts, size):
         assert (got[i]["n_shingles"], got[i]["component_id"], got[i]["kept"]) == (len(s), group[i], group[i] == i)
 
 
+def test_rare_links_in_a_large_near_copy_group(spark):
+    # Edited copies of one text.  Some are so far from it that few of the others are similar to them.
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(200)]
+    made = []
+    for i in range(400):
+        words = list(base)
+        for at in rng.sample(range(200), rng.choice((3, 5, 8, 12, 14, 15, 16))):
+            words[at] = f"v{i % 40}x{at}"
+        made.append(" ".join(words))
+    df = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string").repartition(6)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(df, 2).collect()}
+    sets = [set(zip(t.split(), t.split()[1:])) for t in made]
+    group = list(range(len(made)))
+    for a, b in itertools.combinations(range(len(made)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert len(set(group)) > 1 and got == dict(enumerate(group))
+
+
 def test_fingerprints_estimate_similarity(spark):
     base = [f"w{i}" for i in range(600)]
     rows = [(" ".join(base), " ".join(base[:n] + [f"v{i}" for i in range(600 - n)])) for n in (0, 150, 300, 450, 600)]
