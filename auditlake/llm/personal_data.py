@@ -1,10 +1,10 @@
 """Personal data in texts: fixed formats first, then look-alikes chosen by boosted trees.
 
-Four strict patterns (email, ip, card, phone) always count.  Two loose generators
-propose further spans that resemble them: mail addresses in disguise and long
-number groups.  Boosted trees learn from the proposals' format and context which
-of them look like the strict finds.  A threshold set on rows the trees did not see
-then selects more spans.
+Four strict patterns (email, ip, card, phone) always count.  Four loose generators
+propose further spans: addresses in disguise, and numbers in other notations.  No
+strict pattern finds those, so the trees learn them from examples: strict finds of
+the texts and invented values, rewritten into loose forms, against decoys such as
+dates and numbers that fail the checksum.  Held-out examples set one threshold per kind.
 
 Everything that runs on the full table is one projection of built-in functions.
 The fitted trees become a nested CASE expression.  Patterns use possessive
@@ -16,12 +16,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.llm import tables
+from auditlake.llm import loose_forms, tables
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -35,15 +36,33 @@ CARD_START = r"[0-9](?:[\x20-]?[0-9]){11}"
 CARD = rf"(?={CARD_START})[0-9][0-9\x20-]++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-#: Loose proposals: a disguised or odd address, and a long group of digits.
-LOOSE_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\x20?(?:@|[\(\[]at[\)\]])\x20?[A-Za-z0-9-]{1,64}"
-LOOSE_NUMBER = r"(?<![A-Za-z0-9])[+(]?[0-9][0-9().\x20-]{6,24}[0-9](?![A-Za-z0-9])"
+_AT = r"\x20?(?:@|[(\[{]\x20?(?i:at)\x20?[)\]}])\x20?"
+_DOT = r"(?:\.|\x20?[(\[{]\x20?(?:\.|(?i:dot))\x20?[)\]}]\x20?|\x20(?i:dot)\x20)"
+_NAME, _HOST = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}", r"[A-Za-z0-9-]{1,63}"
+#: Three, three and four digits, as in North America.
+_TEN = r"\(?[0-9]{3}\)?[\x20./-]{0,2}[0-9]{3}[\x20./-]?[0-9]{4}(?![0-9])"
+_GAP = r"[\x20._/-]{0,3}"
+
+#: Loose proposals of each kind, and a quick test whether a text can have any.
+LOOSE = {
+    "email": (rf"{_NAME}(?:{_AT}{_HOST}(?:{_DOT}{_HOST}){{0,8}}|\x20(?i:at)\x20{_HOST}(?:\x20(?i:dot)\x20{_HOST}){{1,8}})",
+              r"@|[(\[{]\x20?(?i:at)\x20?[)\]}]|\x20(?i:dot)\x20"),
+    "ip": (r"(?<![0-9])[0-9]{1,3}(?:(?:\x20?[(\[{]\x20?(?:\.|(?i:dot))\x20?[)\]}]\x20?|\x20(?:\.|(?i:dot))\x20)[0-9]{1,3}){3}(?![0-9])",
+           r"[0-9]\x20?(?:[(\[{]\x20?)?(?:\.|(?i:dot))\x20?[)\]}\x20]"),
+    "card": (rf"(?<![0-9])(?:[0-9]{{4}}(?:{_GAP}[0-9]{{4}}){{3}}|[0-9]{{4}}{_GAP}[0-9]{{6}}{_GAP}[0-9]{{5}})(?![0-9])",
+             r"[0-9]{4}[\x20._/-]{0,3}[0-9]{4}"),
+    "phone": (rf"(?<![A-Za-z0-9])(?:(?:[0-9]{{1,5}}[\x20./-]{{1,2}})?{_TEN}"
+              rf"|[+(]?[0-9](?:(?![\x20./-]{_TEN})[().\x20/-]{{0,3}}[0-9]){{6,18}})(?![A-Za-z0-9])",
+              r"[0-9][0-9().\x20/-]{5}"),
+}
 CONTEXT_CHARS = 16
-CONTEXT = r"(?i)mail|phone|tel|call|fax|mobile|card|contact|ip|address"
+CONTEXT = r"(?i)mail|phone|tel|tél|call|fax|mobil|card|karte|tarjeta|carte|contact|kontakt|\bip\b|address"
 
-#: Documents the trees learn from, at most about this many (chosen by a hash of the id).
+#: Documents whose strict finds become examples, at most about this many (chosen by a hash of the id).
 SAMPLE_ROWS = 20_000
-TREES, DEPTH = 10, 3
+#: Most strict finds of a document and of all documents that become examples.
+DOC_FINDS, FINDS = 4, 4_000
+TREES, DEPTH = 20, 5
 MIN_PRECISION = 0.95
 
 
@@ -100,14 +119,26 @@ def _labelled(kind: str) -> Callable[[Column], Column]:
                               s["end"].alias("end"), F.lit(kind).alias("kind"))
 
 
+def _count(value: Column, others: str) -> Column:
+    return F.length(F.regexp_replace(value, others, ""))
+
+
 #: Format and context features of a proposal; each takes its span with the text before it.
 FEATURES: dict[str, Callable[[Column], Column]] = {
     "digits": lambda s: _digits(s["value"]),
     "chars": lambda s: F.length(s["value"]),
-    "dots": lambda s: F.length(F.regexp_replace(s["value"], r"[^.]", "")),
-    "breaks": lambda s: F.length(F.regexp_replace(s["value"], r"[^\x20()-]", "")),
-    "plus": lambda s: F.contains(s["value"], F.lit("+")).cast("int"),
-    "at": lambda s: F.contains(s["value"], F.lit("@")).cast("int"),
+    "dots": lambda s: _count(s["value"], r"[^.]"),
+    "breaks": lambda s: _count(s["value"], r"[^\x20()/-]"),
+    "groups": lambda s: F.size(F.regexp_extract_all(s["value"], F.lit("[0-9]+"), F.lit(0))),
+    "first_group": lambda s: F.length(F.regexp_extract(s["value"], "[0-9]+", 0)),
+    "last_group": lambda s: F.length(F.regexp_extract(s["value"], "[0-9]+$", 0)),
+    "trunk_zero": lambda s: s["value"].rlike(r"^\(?0").cast("int"),
+    "area_code": lambda s: s["value"].rlike(rf"^(?:[0-9]{{1,5}}[\x20./-]{{1,2}})?{_TEN}$").cast("int"),
+    "date": lambda s: s["value"].rlike(r"(?<![0-9])(?:19|20)[0-9]{2}[\x20./-]+(?:[01]?[0-9]|19[0-9]{2}|20[0-9]{2})(?![0-9])"
+                                       r"|(?<![0-9])[0-3]?[0-9][./-][0-3]?[0-9][./-](?:19|20)[0-9]{2}(?![0-9])").cast("int"),
+    "bytes": lambda s: F.regexp_replace(s["value"], "[^0-9]+", ".").rlike(VALID_IP).cast("int"),
+    "spelled_at": lambda s: s["value"].rlike(r"(?i)[(\[{]\x20?at\x20?[)\]}]").cast("int"),
+    "domain": lambda s: s["value"].rlike(rf"{_DOT}[A-Za-z]{{2,}}$").cast("int"),
     "checksum": lambda s: passes_luhn(s["value"]).cast("int"),
     "context": lambda s: s["before"].rlike(CONTEXT).cast("int"),
 }
@@ -116,15 +147,14 @@ FEATURES: dict[str, Callable[[Column], Column]] = {
 def _proposed(kind: str) -> Callable[[Column], Column]:
     return lambda s: F.struct(
         s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"),
-        F.array(*[f(s).cast("double") for f in FEATURES.values()]).alias("x"))
+        F.array(F.lit(float(KINDS.index(kind))), *[f(s).cast("double") for f in FEATURES.values()]).alias("x"))
 
 
 def _proposals(text: Column) -> Column:
-    """Loose finds with their features as an array ``x``."""
+    """Loose finds with their kind and features as an array ``x``."""
     out = []
-    for kind, pattern, test in (("email", LOOSE_EMAIL, text.rlike(r"@|[\(\[]at[\)\]]")),
-                                ("phone", LOOSE_NUMBER, text.rlike(r"[0-9][0-9().\x20-]{6}"))):
-        spans = F.transform(_if_any(test, located(text, pattern)), lambda s: F.struct(
+    for kind, (pattern, test) in LOOSE.items():
+        spans = F.transform(_if_any(text.rlike(test), located(text, pattern)), lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
             F.substring(text, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS)))
             .alias("before")))
@@ -145,43 +175,56 @@ def _tree(node, x: Column) -> Column:
             .otherwise(_tree(node.rightChild(), x)))
 
 
-def fit_proposals(docs: DataFrame) -> Callable[[Column], Column] | None:
-    """Learn which proposals to accept; returns a test of a feature array, or None if nothing can be learned.
-
-    Proposals that overlap a strict find are the positive examples.  Half of the
-    sampled documents train the trees.  The other half sets the lowest threshold
-    whose accepted proposals are strict finds in at least ``MIN_PRECISION`` of cases.
-    """
+def _known_finds(docs: DataFrame) -> list[tuple[str, str, str]]:
+    """Kind, value and the text before it of some strict finds."""
     share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    sample = docs.where(part < int(share * 1_000_000)).withColumn("tune", part % 2 == 1)
-    spans = sample.select("tune", strict_spans(F.col("text")).alias("strict"), _proposals(F.col("text")).alias("loose"))
-    rows = spans.select("tune", F.explode(F.transform("loose", lambda p: F.struct(
-        p["x"].alias("x"), _overlaps(F.col("strict"), p).cast("double").alias("label")))).alias("row"))
-    names = list(FEATURES)
-    rows = tables.stored(rows.select("tune", "row.label", *[F.col("row.x")[i].alias(n) for i, n in enumerate(names)]),
-                         "proposals")
-    if rows.where("NOT tune").select("label").distinct().count() < 2:
-        return None
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    text, start = F.col("text"), F.col("s.start")
+    rows = (sample.select("doc_id", "text", F.explode(F.slice(strict_spans(text), 1, DOC_FINDS)).alias("s"))
+            .select("doc_id", start.alias("start"), "s.kind", F.substring(text, start + 1, F.col("s.end") - start).alias("value"),
+                    F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
+                    .alias("before"))
+            .where(F.length("value") <= 100).orderBy(F.xxhash64("doc_id"), "doc_id", "start", "kind").limit(FINDS).collect())
+    return [(r["kind"], r["value"], r["before"]) for r in rows]
+
+
+def fit_proposals(docs: DataFrame) -> Callable[[Column], Column]:
+    """Learn which proposals to accept; returns a test of a feature array.
+
+    A proposal on an example is right if the example is personal data of its kind.
+    Half of the examples train the trees.  The other half sets one threshold per kind:
+    of those whose accepted proposals are right in at least ``MIN_PRECISION`` of cases,
+    the one that decides most examples rightly.
+    """
+    examples = loose_forms.examples(_known_finds(docs))
+    made = docs.sparkSession.createDataFrame(pa.Table.from_pylist([
+        {"tune": i % 2 == 1, "text": e.before + e.value + e.after, "kind": e.kind,
+         "start": len(e.before), "end": len(e.before) + len(e.value)} for i, e in enumerate(examples)]))
+    here = F.struct("start", "end")
+    names = ["kind_rank", *FEATURES]
+    rows = made.select("tune", "kind", F.explode(F.filter(
+        _proposals(F.col("text")), lambda p: _overlaps(F.array(here), p))).alias("p"))
+    rows = tables.stored(rows.select("tune", (F.col("p.kind") == F.col("kind")).cast("double").alias("label"),
+                                     *[F.col("p.x")[i].alias(n) for i, n in enumerate(names)]), "proposals")
     train = VectorAssembler(inputCols=names, outputCol="features").transform(rows.where("NOT tune"))
-    model = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(train)
+    model = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1).fit(train)
     trees = [(weight, tree._call_java("rootNode")) for weight, tree in zip(model.treeWeights, model.trees)]
 
     def margin(x: Column) -> Column:
-        return reduce(lambda a, b: a + b, [F.lit(float(w)) * _tree(node, x) for w, node in trees])
+        return F.round(reduce(lambda a, b: a + b, [F.lit(float(w)) * _tree(node, x) for w, node in trees]), 2)
 
-    # Ten trees of eight leaves give few distinct margins; rounding bounds them for good.
-    tuned = (rows.where("tune").select(F.round(margin(F.array(*names)), 2).alias("m"), "label").groupBy("m")
+    tuned = (rows.where("tune").select("kind_rank", margin(F.array(*names)).alias("m"), "label").groupBy("kind_rank", "m")
              .agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy(F.desc("m")).collect())
-    good = seen = 0
-    threshold = None
-    for row in tuned:
-        good, seen = good + row["good"], seen + row["n"]
-        if good >= MIN_PRECISION * seen:
-            threshold = row["m"]
-    if threshold is None:
-        return None
-    return lambda x: F.round(margin(x), 2) >= threshold
+    thresholds = []
+    for rank in range(len(KINDS)):
+        good = seen = best = 0
+        threshold = float("inf")
+        for row in (r for r in tuned if r["kind_rank"] == rank):
+            good, seen = good + row["good"], seen + row["n"]
+            if good >= MIN_PRECISION * seen and 2 * good - seen > best:
+                best, threshold = 2 * good - seen, row["m"]
+        thresholds.append(F.lit(threshold))
+    return lambda x: margin(x) >= F.get(F.array(*thresholds), x[0].cast("int"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -195,8 +238,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     accepted = fit_proposals(docs)
     found = docs.select("doc_id", "text", strict_spans(F.col("text")).alias("strict"))
-    if accepted is None:
-        return found.select("doc_id", "strict", F.col("strict").alias("spans"))
     more = F.transform(F.filter(_proposals(F.col("text")), lambda p: accepted(p["x"])),
                        lambda p: F.struct(p["start"].alias("start"), p["rank"].alias("rank"),
                                           p["end"].alias("end"), p["kind"].alias("kind")))

@@ -204,6 +204,27 @@ def test_personal_data_formats(spark):
         assert [tuple(s) for s in row["spans"]] == want
 
 
+LOOSE = ["call (743) 555-3824 now", "Call 743-555-3824.", "phone 030 5551234 or", "write to anna.lee (at) mail.example.org today",
+         "sales [at] example [dot] com", "host 10[.]20[.]30[.]40 is down", "card 4111.1111.1111.1111 ok"]
+PLAIN = ["on 2024-01-15 12.30 we met", "from 1998-2003 in", "lunch @ noon", "pi is 3.14159265 or so",
+         "card 4111.1111.1111.1112 ok", "total 12.345.678 units"]
+
+
+@pytest.mark.parametrize("known", [[], ["mail x@y.example or +1 (743) 555-0000"] * 3])
+def test_personal_data_in_loose_notation(spark, known):
+    # Made-up numbers and addresses; no strict pattern finds any of those in LOOSE.
+    cases = [*LOOSE, *PLAIN, *known]
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r for r in personal_data.find_personal_data(docs).collect()}
+    found = {cases[i]: [(s["kind"], cases[i][s["start"]:s["end"]]) for s in r["spans"]] for i, r in got.items()}
+    assert not any(got[i]["strict"] for i in range(len(LOOSE)))
+    assert [found[t] for t in LOOSE] == [
+        [("phone", "(743) 555-3824")], [("phone", "743-555-3824")], [("phone", "030 5551234")],
+        [("email", "anna.lee (at) mail.example.org")], [("email", "sales [at] example [dot] com")],
+        [("ip", "10[.]20[.]30[.]40")], [("card", "4111.1111.1111.1111")]]
+    assert not any(found[t] for t in PLAIN)
+
+
 def test_grammar_tells_patterns_apart(spark):
     # Made-up sentences for the grammar.
     grammar = toxicity.Grammar({"idiot$": 4.0})
