@@ -4,8 +4,9 @@ A word's *lead* is the longest of some subword vocabulary entries that begins it
 The model spells a word in two steps.  A causal attention model gives the
 probability of the lead after the leads before it.  The rest of the word, given its
 lead, follows the word's share in the corpus.  Word counts come from all training
-texts.  So does the table of neighbouring leads that the attention model starts
-from; only its attention weights are fitted on a bounded sample.
+texts.  So do the choice of leads and the table of neighbouring leads that the
+attention model starts from.  Its weights start on a sample; then every partition
+trains a copy of them on all its texts, and the copies' mean is kept.
 
 Word counts do not fit in a task's memory.  The ``FREQUENT_WORDS`` most common
 words are looked up in place, which also keeps them out of the shuffle.  All others
@@ -14,6 +15,7 @@ are joined with the count table.
 
 from __future__ import annotations
 
+import copy
 import json
 from collections import Counter
 from collections.abc import Iterator
@@ -26,15 +28,16 @@ from pyspark.sql import functions as F
 
 from auditlake.llm import tables
 from auditlake.llm import wordhash as W
-from auditlake.llm.attention import AttentionModel, Blocks, cut
+from auditlake.llm.attention import SLAB, AttentionModel, Blocks, cut
 from auditlake.llm.bpe import TokenAutomaton
 
 LEADS = 126                    # vocabulary entries that may lead a word
 OTHER, END, IDS = 126, 127, 128
 FREQUENT_WORDS = 1 << 17
 SMOOTHING = 0.1
-#: Documents that choose the leads, and documents that give one block each to train attention.
-LEAD_ROWS, TRAINING_ROWS = 2_000, 20_000
+#: Documents that give one block each to start the attention weights, before all texts train them.
+STARTING_ROWS = 20_000
+STEP = 0.003                   # learning rate over all texts
 _LONGEST = 8                   # bytes of a lead
 
 
@@ -62,7 +65,7 @@ def _sampled(docs: DataFrame, n_docs: int, rows: int) -> DataFrame:
 
 
 def choose_leads(docs: DataFrame, vocabulary: str) -> Leads:
-    """The vocabulary entries that most often come first in the words of some documents."""
+    """The vocabulary entries that most often come first in the words of the documents."""
     with open(vocabulary, encoding="utf-8") as file:
         automaton = TokenAutomaton(json.load(file))
     back = {letter: byte for byte, letter in automaton.letters.items()}
@@ -111,7 +114,7 @@ def _counts(leads: Leads):
     return run
 
 
-def _training_blocks(leads: Leads, seed: int):
+def _starting_blocks(leads: Leads, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in W.text_chunks(batches):
             words = W.words_of(chunk, lower=True)
@@ -124,6 +127,33 @@ def _training_blocks(leads: Leads, seed: int):
     return run
 
 
+def _trained(shared):
+    """Train a copy of the attention weights on all texts of a partition; gives them times its number of blocks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leads, start = shared.value
+        attention, n = copy.deepcopy(start), 0
+        for chunk in W.text_chunks(batches):
+            words = W.words_of(chunk, lower=True)
+            blocks = cut(leads.of(chunk, words), words.first, IDS)
+            attention.train(blocks, epochs=1, batch=SLAB, rate=STEP)
+            n += len(blocks.text)
+        if n:
+            flat = np.concatenate([w.ravel() for w in attention.weights.values()]).astype(float)
+            yield pa.record_batch({"place": np.arange(len(flat)), "total": flat * n, "blocks": np.full(len(flat), n)})
+    return run
+
+
+def _train_on_all(docs: DataFrame, leads: Leads, attention: AttentionModel) -> None:
+    """Replace the attention weights by the mean of the partitions' trained copies, weighted by their blocks."""
+    shared = docs.sparkSession.sparkContext.broadcast((leads, attention))
+    means = (docs.select("text").mapInArrow(_trained(shared), "place bigint, total double, blocks bigint")
+             .groupBy("place").agg((F.sum("total") / F.sum("blocks")).alias("mean")).orderBy("place").toArrow())
+    flat, at = means["mean"].to_numpy().astype(np.float32), 0
+    for name, old in attention.weights.items() if len(flat) else ():
+        attention.weights[name] = flat[at:at + old.size].reshape(old.shape)
+        at += old.size
+
+
 @dataclass
 class LanguageModel:
     """Corpus counts, the attention model, and how many training tokens there were."""
@@ -141,7 +171,7 @@ class LanguageModel:
 def learn(docs: DataFrame, vocabulary: str) -> LanguageModel:
     """Fit to all texts of ``docs`` (``doc_id``, ``text``); ``vocabulary`` is a BPE file with word-end marks."""
     n_docs = docs.count()
-    leads = choose_leads(_sampled(docs, n_docs, LEAD_ROWS), vocabulary)
+    leads = choose_leads(docs, vocabulary)
     counts = tables.stored(docs.select("text").mapInArrow(_counts(leads), "word bigint, lead int, n bigint")
                            .groupBy("word", "lead").agg(F.sum("n").alias("n")), "word-counts")
     words = counts.where("lead >= 0")
@@ -154,11 +184,12 @@ def learn(docs: DataFrame, vocabulary: str) -> LanguageModel:
     for r in counts.where("lead = -1").collect():  # at most IDS squared rows
         pairs[r["word"] // IDS, r["word"] % IDS] += r["n"]
     attention = AttentionModel(np.log(pairs / pairs.sum(axis=1, keepdims=True)))
-    rows = _sampled(docs, n_docs, TRAINING_ROWS).select("text").mapInArrow(
-        _training_blocks(leads, 5), "seen binary, target binary, counts binary").collect()
+    rows = _sampled(docs, n_docs, STARTING_ROWS).select("text").mapInArrow(
+        _starting_blocks(leads, 5), "seen binary, target binary, counts binary").collect()
     if rows:
         part = [np.frombuffer(b"".join(r[i] for r in rows), np.uint8).reshape(len(rows), -1) for i in range(3)]
         attention.train(Blocks(part[0].astype(int), part[1].astype(int), part[2].astype(bool), np.arange(len(rows))))
+    _train_on_all(docs, leads, attention)
 
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n").toArrow()
     order = np.argsort(top["word"].to_numpy().view(np.uint64))

@@ -271,6 +271,13 @@ def test_language_model_beats_unigrams(spark, sf001):
     assert [r["n_tokens"] for r in language_model.score_texts(blank, model).collect()] == [1, 1]
 
 
+def test_attention_learns_from_all_texts(spark, docs, monkeypatch):
+    # Without starting documents, only the pass over all texts can train the weights.
+    monkeypatch.setattr(language_model, "STARTING_ROWS", 0)
+    model = language_model.learn(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert np.abs(model.attention.weights["out"]).max() > 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert passages.remove_repeated_passages(none).count() == 0
