@@ -40,3 +40,8 @@ def split_hash(seed: int, key: Column) -> Column:
 def trim_ws(col: Column) -> Column:
     """Strip leading and trailing white space of any kind (spaces, tabs, line breaks)."""
     return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
+def percent_text(share: Column, digits: int = 1) -> Column:
+    """A share as a percentage for people to read, such as ``37.4%``."""
+    return F.format_string(f"%.{digits}f%%", share * 100)

@@ -71,32 +71,21 @@ def classification_report(counts: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def score_ranges(scores: DataFrame, score: str, n_ranges: int, accuracy: int) -> DataFrame:
-    """Contiguous score ranges ``(_r, _lo, _hi)`` of about equal size: at most ``n_ranges`` rows.
+def with_range(df: DataFrame, score: str, n_ranges: int, accuracy: int) -> DataFrame:
+    """Adds ``_r``, the number of a row's score range; ranges are of about equal size.
 
     The cut points are approximate quantiles (``percentile_approx`` merges
-    per-partition sketches), so this is one aggregate in the same plan as
-    the rows it splits, and its result is small by construction.
+    per-partition sketches): one row with an array of less than ``n_ranges`` numbers,
+    in the same plan as the rows it splits.  Every row gets the array and finds its
+    range by binary search.  A score at a cut point belongs to the range above it.
     """
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = scores.agg(F.array_sort(F.array_distinct(
-        F.percentile_approx(score, probs, accuracy))).alias("_cuts"))
-    lows = F.concat(F.array(F.lit(None).cast("double")), F.col("_cuts"))
-    highs = F.concat(F.col("_cuts"), F.array(F.lit(None).cast("double")))
-    bounds = cuts.select(F.posexplode(F.arrays_zip(lows.alias("_lo"), highs.alias("_hi"))).alias("_r", "_b"))
-    return bounds.select("_r", "_b._lo", "_b._hi")
-
-
-def in_range(score: Column) -> Column:
-    """A score belongs to the range ``[_lo, _hi)``; open ends are NULL."""
-    return ((F.col("_lo").isNull() | (score >= F.col("_lo")))
-            & (F.col("_hi").isNull() | (score < F.col("_hi"))))
-
-
-def with_range(df: DataFrame, score: str, n_ranges: int, accuracy: int) -> DataFrame:
-    """Adds ``_r``, the score range of each row, by a join with the broadcast range table."""
-    ranges = score_ranges(df, score, n_ranges, accuracy)
-    return df.join(F.broadcast(ranges), in_range(F.col(score))).drop("_lo", "_hi")
+    cuts = df.agg(F.array_sort(F.array_distinct(F.percentile_approx(score, probs, accuracy))).alias("_cuts"))
+    placed = df.crossJoin(F.broadcast(cuts)).withColumn("_r", F.lit(0))
+    for level in reversed(range(n_ranges.bit_length())):
+        further = F.get("_cuts", F.col("_r") + ((1 << level) - 1)) <= F.col(score)
+        placed = placed.withColumn("_r", F.col("_r") + F.when(further, 1 << level).otherwise(0))
+    return placed.drop("_cuts")
 
 
 def exact_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (),
@@ -108,9 +97,7 @@ def exact_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] =
     all rows costs one row).  The negatives below each score are a running
     sum; it is split by score range: totals per range give each range's
     offset, and the running sum inside a range only sees that range.
-    Ranges come from approximate quantiles in the same plan and are matched
-    by a join with the broadcast range table (``n_ranges`` rows), so the
-    input is computed once.  Counts are summed exactly as decimals and
+    Ranges come from approximate quantiles in the same plan.  Counts are summed exactly as decimals and
     divided once.
     """
     g = list(group_cols)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake import config as C
-from auditlake.functions import round_half_even, safe_rate
+from auditlake.functions import percent_text, round_half_even, safe_rate
 from auditlake.operators import features as feat
 from auditlake.operators import linear as lin
 
@@ -79,6 +79,40 @@ def assess_profiles(forms: DataFrame, model: lin.LinearModel) -> DataFrame:
         F.when(ok, F.col("_top.contribution")).alias("top_contribution"))
 
 
+def explained_profiles(valid: DataFrame, model: lin.LinearModel, means: DataFrame) -> DataFrame:
+    """One row per valid form and feature: its contribution to the log-odds, with the form's score.
+
+    ``base_value`` plus a form's contributions is its log-odds; ``means`` are the model's background.
+    """
+    scored = lin.score(profile_features(valid), model)
+    wide = lin.with_contributions(scored, model, means)
+    items = F.array(*[F.struct(F.lit(j + 1).alias("position"), F.lit(f).alias("feature"),
+                               F.col(f).cast("double").alias("value"), F.col(f"_c{j}").alias("contribution"))
+                      for j, f in enumerate(model.features)])
+    return wide.select("form_id", "base_value", "probability", "prediction", F.inline(items)).select(
+        "form_id", "position", "feature", "value", "contribution", "base_value", "probability",
+        percent_text(F.col("probability")).alias("risk_percent"),
+        F.when(F.col("prediction") == 1, "HIGH").otherwise("LOW").alias("risk_label"))
+
+
+def switch_impact(valid: DataFrame, old: lin.LinearModel, new: lin.LinearModel, group: str = "client_id") -> DataFrame:
+    """Per group: decisions that go up or down when ``new`` replaces ``old``, and both mean scores."""
+    both = lin.score(valid, old).withColumnsRenamed({"probability": "_old", "prediction": "_old_high"})
+    both = lin.score(both, new).select(group, "_old", "_old_high", "probability", "prediction")
+    change = F.col("prediction") - F.col("_old_high")
+    return both.groupBy(group).agg(
+        F.count("*").alias("n_requests"), F.count_if(change > 0).alias("n_raised"),
+        F.count_if(change < 0).alias("n_lowered"), F.avg("_old").alias("mean_old"),
+        F.avg("probability").alias("mean_new"))
+
+
+def iso_week_start(moment: Column) -> Column:
+    """The Monday of a timestamp's week in UTC, whatever the session's time zone."""
+    day = F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int")
+    # Day 0, 1970-01-01, was a Thursday.
+    return F.date_add(F.lit("1970-01-01").cast("date"), day - F.pmod(day + 3, F.lit(7)))
+
+
 def feature_consistency(valid: DataFrame, group: str = "client_id") -> DataFrame:
     """Per client: valid requests whose derived fields disagree with the raw fields."""
     s = F.col

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlake import config as C
-from auditlake.operators.linear import LinearModel
+from auditlake.operators.linear import LinearModel, standardized
+from auditlake.storage import path_exists
 
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField("experiment", T.StringType()),
@@ -155,9 +156,18 @@ class RunLog:
     def path(self) -> str:
         return f"{self.root}/run_log"
 
-    def log(self, run_name: str, params: dict, metrics: dict, model: PipelineModel | None) -> str:
-        run_id = uuid.uuid4().hex
-        model_path = f"{self.root}/models/{run_id}"
+    def log(self, run_name: str, params: dict, metrics: dict, model: PipelineModel | None,
+            run_id: str | None = None, linear: LinearModel | None = None, train: DataFrame | None = None) -> str:
+        """Save a model, then append its run; returns the run id, a new one unless given.
+
+        A linear model's terms are saved beside it, with the means of its standardized
+        features over the ``train`` rows.  The run counts only once its row is written,
+        so that a job stopped half-way leaves no run behind.
+        """
+        run_id = run_id or uuid.uuid4().hex
+        model_path = f"{self.root}/models/{run_id}-{uuid.uuid4().hex[:8]}"
+        if linear is not None:
+            linear_terms(train, linear).write.mode("overwrite").parquet(f"{model_path}-terms")
         if model is not None:
             model.write().overwrite().save(model_path)
         row = self.spark.createDataFrame(
@@ -170,11 +180,39 @@ class RunLog:
         return run_id
 
     def runs(self) -> DataFrame:
+        """All logged runs (none before the first)."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.path)
 
-    def load_model(self, run_id: str) -> PipelineModel:
-        """The model saved by ``run_id`` (one run-log row is read)."""
+    def has(self, run_id: str) -> bool:
+        return not self.runs().filter(F.col("run_id") == run_id).isEmpty()
+
+    def _model_path(self, run_id: str) -> str:
         found = self.runs().filter(F.col("run_id") == run_id).select("model_path").limit(1).collect()
         if not found or found[0][0] is None:
             raise ValueError(f"run {run_id!r} has no saved model")
-        return PipelineModel.load(found[0][0])
+        return found[0][0]
+
+    def load_model(self, run_id: str) -> PipelineModel:
+        """The model saved by ``run_id`` (one run-log row is read)."""
+        return PipelineModel.load(self._model_path(run_id))
+
+    def load_linear(self, run_id: str) -> tuple[LinearModel, DataFrame]:
+        """A saved linear model with its scaler, and its one-row table of background means."""
+        terms = self.spark.read.parquet(f"{self._model_path(run_id)}-terms").orderBy("position").collect()
+        model = LinearModel(run_id, *(tuple(t[c] for t in terms) for c in ("feature", "center", "scale", "weight")),
+                            intercept=terms[0]["intercept"], threshold=terms[0]["threshold"])
+        means = self.spark.createDataFrame([[t["background"] for t in terms]],
+                                           ", ".join(f"_m{j} double" for j in range(len(terms))))
+        return model, means
+
+
+def linear_terms(train: DataFrame, model: LinearModel) -> DataFrame:
+    """One row per feature of a linear model, in the form of a model table, with its mean over ``train``."""
+    means = train.agg(*[F.avg(standardized(model, j)).alias(f"_m{j}") for j in range(len(model.features))])
+    rows = [F.struct(F.lit(f).alias("feature"), F.lit(j + 1).alias("position"), F.lit(c).alias("center"),
+                     F.lit(s).alias("scale"), F.lit(w).alias("weight"), F.lit(model.intercept).alias("intercept"),
+                     F.lit(model.threshold).alias("threshold"), F.col(f"_m{j}").alias("background"))
+            for j, (f, c, s, w) in enumerate(model.terms())]
+    return means.select(F.inline(F.array(*rows)))

@@ -7,6 +7,8 @@ the driver.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from auditlake.plans import common
 from auditlake.plans.common import fixed_model, gold, log, report
 from auditlake.sources.requests import validated_requests
 from auditlake.sources.tables import read_table
-from auditlake.storage import fresh_run_dir, materialize
+from auditlake.storage import fresh_run_dir, materialize, shared_root
 
 MODEL = C.DEFAULT_MODEL_ID
 
@@ -127,22 +129,55 @@ def _evaluate(scored: DataFrame, score_col: str) -> dict:
             "precision": counts["precision"], "recall": counts["recall"]}
 
 
-def _logistic(spark: SparkSession, rows: DataFrame, runs: tr.RunLog) -> tuple:
-    """Fit the balanced logistic model, log it, and store its background means beside it."""
+def _logistic(spark: SparkSession, rows: DataFrame, runs: tr.RunLog, run_id: str | None = None,
+              work: str | None = None) -> tuple:
+    """Fit the balanced logistic model and log it; ``work`` is the folder for tables of the fit."""
     train = weighted_train(rows)
-    scaler = materialize(spl.scaler_fit(train), f"{runs.root}/scaler")
+    scaler = materialize(spl.scaler_fit(train), f"{work or runs.root}/scaler")
     model = tr.fit_logistic(train, scaler)
     linear = tr.logistic_as_linear(model, scaler)
     test_scored = lin.score(_test(rows), linear)
     metrics = _evaluate(test_scored, "margin")
     params = {"model": "logistic", "class_weight": "balanced", "C": 1.0, "max_iter": 1000,
               "seed": C.SPLIT_SEED, "features": ",".join(C.FEATURES)}
-    run_id = runs.log("logistic", params, {"roc_auc": metrics["roc_auc"], "f1": metrics["f1"]}, model)
-    means = lin.background_means(_train(rows), linear)
-    means.write.mode("overwrite").parquet(f"{runs.root}/models/{run_id}-background")
+    run_id = runs.log("logistic", params, {"roc_auc": metrics["roc_auc"], "f1": metrics["f1"]}, model,
+                      run_id, linear, _train(rows))
     return run_id, model, linear, metrics
 
 
+def training_run_id(spark: SparkSession, data_dir: str) -> str:
+    """The id under which the logistic model of these screenings is saved.
+
+    It names the settings and the contents of the silver columns, wherever the table
+    lies and in whatever order its rows are.  One scan finds it; nothing is cleaned or split.
+    """
+    row = F.xxhash64(*C.SILVER_COLUMNS)
+    found = common.screenings(spark, data_dir).agg(
+        F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")), F.bit_xor(row)).first()
+    settings = (found, C.FEATURES, C.SPLIT_SEED, C.TEST_FRACTION, "balanced", 1.0)
+    return "logistic-" + hashlib.sha256(repr(settings).encode()).hexdigest()[:24]
+
+
+def saved_logistic(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                   root: str | None = None) -> tuple[tr.RunLog, str]:
+    """The run log and the id of a saved logistic run.
+
+    With a ``run_id`` that run must exist.  Without one, it is the run that trained on the
+    folder's screenings, which is trained now if it isn't saved yet.  Runs last: they are kept
+    under the shared folder, or under ``root``.
+    """
+    runs = tr.RunLog(spark, root or f"{shared_root(spark)}/model_store")
+    if run_id is not None:
+        if not runs.has(run_id):
+            raise ValueError(f"there is no run {run_id!r} under {runs.root}")
+        return runs, run_id
+    run_id = training_run_id(spark, data_dir)
+    if not runs.has(run_id):
+        work = root or fresh_run_dir(spark, "training")
+        _logistic(spark, stored_split(spark, data_dir, work), runs, run_id, work)
+    return runs, run_id
+
+
 def train_logistic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fit the balanced L2 logistic regression and report its coefficients on the standardized scale."""
     runs = tr.RunLog(spark, root or fresh_run_dir(spark, "train_logistic"))
@@ -234,17 +269,55 @@ def train_and_compare_models(spark: SparkSession, data_dir: str, root: str | Non
     return out
 
 
+#: How the run log names each kind of model.
+RUN_NAMES = {"logistic": ("logistic_regression_v1", "LogisticRegression"),
+             "random_forest": ("random_forest_v1", "RandomForest"),
+             "gradient_boosting": ("gradient_boosting_v1", "GradientBoosting")}
+
+
+def run_log_audit(spark: SparkSession, data_dir: str, root: str | None = None,
+                  num_trees: int = 200, rounds: int = 200) -> DataFrame:
+    """Train, log and save the three models, then measure each one again as found by its run id.
+
+    The test rows lie beside the runs, so that a later job can repeat the measurement
+    with ``audited_runs``.
+    """
+    root = root or fresh_run_dir(spark, "run_log_audit")
+    train_and_compare_models(spark, data_dir, root, num_trees, rounds)
+    return audited_runs(spark, root)
+
+
+def audited_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged run under ``root``, with its metrics as logged and as its saved model gives them now."""
+    runs = tr.RunLog(spark, root)
+    test = _test(spark.read.parquet(f"{root}/split_rows"))
+    again = []
+    for run in runs.runs().select("run_id", "run_name").collect():  # one row per trained model
+        if run["run_name"] == "logistic":
+            metrics = _evaluate(lin.score(test, runs.load_linear(run["run_id"])[0]), "margin")
+        else:
+            scored = tr.positive_probability(runs.load_model(run["run_id"]), test)
+            metrics = _evaluate(materialize(scored, f"{root}/rescored/{run['run_id']}"), "probability_1")
+        again.append((run["run_id"], *RUN_NAMES[run["run_name"]], metrics["roc_auc"], metrics["f1"]))
+    names = "run_id string, name string, model_type string, reloaded_roc_auc double, reloaded_f1_score double"
+    return runs.runs().join(spark.createDataFrame(again, names), "run_id").select(
+        "run_id", F.col("name").alias("run_name"), "model_type", "params",
+        F.split(F.col("params")["features"], ",").alias("features"), F.col("metrics")["roc_auc"].alias("roc_auc"),
+        F.col("metrics")["f1"].alias("f1_score"), "reloaded_roc_auc", "reloaded_f1_score")
+
+
 # ------------------------------------------------------------ trained-model use
 
-def trained_model_fairness_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def trained_model_fairness_audit(spark: SparkSession, data_dir: str, root: str | None = None,
+                                 run_id: str | None = None) -> DataFrame:
     """Per-group error rates of the trained logistic model on the test split, ranked by FPR.
 
     The audit the modeling job writes beside its runs, as a result of its own:
-    the model is fitted on the training split and judged on held-out rows.
+    the saved model was fitted on the training split and is judged on held-out rows.
     """
-    runs = tr.RunLog(spark, root or fresh_run_dir(spark, "trained_model_fairness_audit"))
-    rows = stored_split(spark, data_dir, runs.root)
-    _, _, linear, _ = _logistic(spark, rows, runs)
+    runs, run_id = saved_logistic(spark, data_dir, run_id, root)
+    linear, _ = runs.load_linear(run_id)
+    rows = split_rows(spark, data_dir)
     return fair.fairness_report(lin.score(_test(rows), linear)).select("race", "n", "fpr", "fnr", "rank")
 
 
@@ -263,13 +336,13 @@ def reason_code_frequency(spark: SparkSession, data_dir: str, model_id: str = MO
     return counts.select(C.GROUP, F.col("reason_1").alias("feature"), "n",
                          (F.col("n") / total).alias("share"))
 
-def explain_test_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Explain every test prediction of the trained logistic model feature by feature, in log-odds."""
-    runs = tr.RunLog(spark, root or fresh_run_dir(spark, "explain_test_rows"))
-    rows = stored_split(spark, data_dir, runs.root)
-    run_id, _, linear, _ = _logistic(spark, rows, runs)
-    means = spark.read.parquet(f"{runs.root}/models/{run_id}-background")
-    wide = lin.with_contributions(_test(rows), linear, means)
+
+def explain_test_rows(spark: SparkSession, data_dir: str, root: str | None = None,
+                      run_id: str | None = None) -> DataFrame:
+    """Explain every test prediction of the saved logistic model feature by feature, in log-odds."""
+    runs, run_id = saved_logistic(spark, data_dir, run_id, root)
+    linear, means = runs.load_linear(run_id)
+    wide = lin.with_contributions(_test(split_rows(spark, data_dir)), linear, means)
     return lin.contributions_long(wide, linear).drop("position")
 
 
@@ -283,11 +356,11 @@ def score_with_pipeline(model: PipelineModel, valid: DataFrame) -> DataFrame:
         F.when(p >= 0.5, F.lit("High Risk")).otherwise(F.lit("Low Risk")).alias("risk_label"))
 
 
-def score_requests_trained_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Train and log the logistic model, load it back once by run id, and score valid requests."""
+def score_requests_trained_model(spark: SparkSession, data_dir: str, root: str | None = None,
+                                 run_id: str | None = None) -> DataFrame:
+    """Load the saved logistic model once by run id, and score valid requests."""
+    runs, run_id = saved_logistic(spark, data_dir, run_id, root)
     root = root or fresh_run_dir(spark, "score_requests_trained_model")
-    runs = tr.RunLog(spark, root)
-    run_id, _, _, _ = _logistic(spark, stored_split(spark, data_dir, root), runs)
     model = runs.load_model(run_id)
     checked = validated_requests(read_table(spark, data_dir, "risk_requests"))
     checked.write.mode("overwrite").parquet(f"{root}/validated_requests")

@@ -10,9 +10,10 @@ from auditlake.operators import features as feat
 from auditlake.operators import linear as lin
 from auditlake.operators import serving as srv
 from auditlake.plans.common import fixed_model, gold
+from auditlake.plans.modeling import saved_logistic
 from auditlake.sources.requests import validated_requests
 from auditlake.sources.tables import read_table
-from auditlake.storage import fresh_run_dir
+from auditlake.storage import fresh_run_dir, materialize
 
 MODEL = C.DEFAULT_MODEL_ID
 
@@ -25,16 +26,19 @@ def validate_requests(spark: SparkSession, data_dir: str, root: str | None = Non
     stored columns instead of being pushed down into (and repeating) the
     JSON parsing.  Rejected requests also go to a quarantine folder.
     """
+    return _validated(spark, data_dir, root).drop("sent_at")
+
+
+def _validated(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
     root = root or fresh_run_dir(spark, "validate_requests")
-    checked = validated_requests(read_table(spark, data_dir, "risk_requests"))
-    checked.write.mode("overwrite").parquet(f"{root}/validated")
-    stored = spark.read.parquet(f"{root}/validated")
+    checked = validated_requests(read_table(spark, data_dir, "risk_requests"), "sent_at")
+    stored = materialize(checked, f"{root}/validated")
     stored.filter(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
     return stored
 
 
 def _valid(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    return validate_requests(spark, data_dir, root).filter(F.col("error").isNull())
+    return _validated(spark, data_dir, root).filter(F.col("error").isNull())
 
 
 def score_request_batch(spark: SparkSession, data_dir: str, model_id: str = MODEL,
@@ -53,6 +57,37 @@ def assess_profiles(spark: SparkSession, data_dir: str, model_id: str = MODEL) -
                                fixed_model(spark, data_dir, model_id))
 
 
+def assessment_explanations(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                            root: str | None = None) -> DataFrame:
+    """Score every valid form with the saved trained model, and explain each score feature by feature.
+
+    Invalid forms go to the quarantine with their first failing field.  ``run_id`` names
+    another saved run; ``root`` is the folder of this job's own output.
+    """
+    runs, run_id = saved_logistic(spark, data_dir, run_id)
+    model, means = runs.load_linear(run_id)
+    root = root or fresh_run_dir(spark, "assessment_explanations")
+    forms = read_table(spark, data_dir, "risk_forms").withColumn("error", srv.profile_error())
+    forms.filter(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return srv.explained_profiles(forms.filter(F.col("error").isNull()), model, means)
+
+
+def model_switch_impact(spark: SparkSession, data_dir: str, model_id: str = MODEL,
+                        run_id: str | None = None) -> DataFrame:
+    """Per client: which decisions would change if the saved trained model replaced a fixed one."""
+    runs, run_id = saved_logistic(spark, data_dir, run_id)
+    return srv.switch_impact(_valid(spark, data_dir), fixed_model(spark, data_dir, model_id),
+                             runs.load_linear(run_id)[0])
+
+
+def score_shift_by_week(spark: SparkSession, data_dir: str, model_id: str = MODEL) -> DataFrame:
+    """Per client and ISO week of sending: answered requests, mean risk and high-risk share."""
+    scored = lin.score(_valid(spark, data_dir), fixed_model(spark, data_dir, model_id))
+    return scored.groupBy("client_id", srv.iso_week_start(F.col("sent_at")).alias("week_start")).agg(
+        F.count("*").alias("n_requests"), F.avg("probability").alias("mean_risk"),
+        F.avg("prediction").alias("high_share"))
+
+
 def request_feature_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return srv.feature_consistency(_valid(spark, data_dir))
 

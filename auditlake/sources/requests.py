@@ -26,7 +26,9 @@ FLOAT_FIELDS = {"prior_crime_density"}
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
-_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in REQUEST_FIELDS])
+_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in [*REQUEST_FIELDS, "_malformed"]])
+#: Spark reads single-quoted names and texts by default; JSON has no such thing.
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"}
 
 
 def first_arrivals(requests: DataFrame, key: str = "request_id") -> DataFrame:
@@ -69,7 +71,7 @@ def validate_requests(arrivals: DataFrame, body: str = "body") -> DataFrame:
     b = F.col(body)
     fields = list(enumerate(REQUEST_FIELDS))
     parsed = arrivals.select(
-        "*", F.json_object_keys(b).alias("_keys"), F.from_json(b, _TEXT_SCHEMA).alias("_text"),
+        "*", F.json_object_keys(b).alias("_keys"), F.from_json(b, _TEXT_SCHEMA, _STRICT).alias("_text"),
         _is_one_value(b).alias("_closed"))
     trimmed = parsed.select("*", *[trim_ws(F.col(f"_text.{f}")).alias(f"_t{j}") for j, f in fields])
     numbers = trimmed.select("*", *[
@@ -84,7 +86,8 @@ def validate_requests(arrivals: DataFrame, body: str = "body") -> DataFrame:
         checks += [F.coalesce(F.array_contains("_keys", f), F.lit(False)).alias(f"_has{j}"),
                    F.coalesce(ok, F.lit(False)).alias(f"_ok{j}")]
     checked = numbers.select("*", *checks)
-    is_object = F.col("_keys").isNotNull() & F.coalesce(F.col("_closed"), F.lit(False))
+    is_object = (F.col("_keys").isNotNull() & F.coalesce(F.col("_closed"), F.lit(False))
+                 & F.col("_text._malformed").isNull())
     error = F.when(~is_object, F.lit("not_object"))
     for j, f in fields:
         error = error.when(~F.col(f"_has{j}"), F.lit(f"missing:{f}"))
@@ -101,7 +104,7 @@ def validate_requests(arrivals: DataFrame, body: str = "body") -> DataFrame:
         *[F.when(F.col("error").isNull(), value(j, f)).alias(f) for j, f in fields])
 
 
-def validated_requests(requests: DataFrame) -> DataFrame:
-    """``validate_requests`` over first arrivals, in the report's column order."""
+def validated_requests(requests: DataFrame, *more: str) -> DataFrame:
+    """``validate_requests`` over first arrivals, in the report's column order, then ``more`` columns."""
     v = validate_requests(first_arrivals(requests))
-    return v.select("request_id", "client_id", "received_at", "error", *REQUEST_FIELDS)
+    return v.select("request_id", "client_id", "received_at", "error", *REQUEST_FIELDS, *more)

@@ -2,7 +2,7 @@
 
 Jobs write under a shared folder.  On a cluster that folder is the one the
 cluster names in ``spark.checkpoint.dir`` (every executor can reach it); a
-session without that setting falls back to the SQL warehouse folder.  Each
+session on one machine may do without that setting.  Each
 job run takes a fresh sub-folder, so reruns never clobber each other.
 
 Layers are versioned: a write goes to a new ``v<N>`` folder and becomes
@@ -31,17 +31,26 @@ LOAD_AUDIT_SCHEMA = T.StructType([
 ])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; a storage fault is an error, not an absent path."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output, with a checkpoint folder set beneath it if none is.
 
-    ``spark.checkpoint.dir`` wins when the cluster sets it.  Otherwise the SQL
-    warehouse folder is used, and the Spark checkpoint folder is pointed at a
-    sub-folder of it so that ``DataFrame.checkpoint`` works.
+    ``spark.checkpoint.dir`` names it.  A session that runs on one machine may leave
+    the setting out; the SQL warehouse folder is then used, and the Spark checkpoint
+    folder is pointed at a sub-folder of it so that ``DataFrame.checkpoint`` works.
+    On a cluster that folder might exist on one machine only, so the setting is required.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         root = configured.rstrip("/")
+    elif not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/auditlake"
     if not sc.getCheckpointDir():
@@ -68,12 +77,9 @@ class LayerStore:
 
     def history(self) -> DataFrame:
         """All committed writes, one row each (empty when nothing was written)."""
-        try:
-            return self.spark.read.schema(LOAD_AUDIT_SCHEMA).parquet(self.audit_path)
-        except Exception as err:  # the audit folder does not exist before the first write
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], LOAD_AUDIT_SCHEMA)
-            raise
+        if not path_exists(self.spark, self.audit_path):
+            return self.spark.createDataFrame([], LOAD_AUDIT_SCHEMA)
+        return self.spark.read.schema(LOAD_AUDIT_SCHEMA).parquet(self.audit_path)
 
     def _committed(self, layer: str) -> list:
         # One row per write of this layer: small and bounded by the number of loads.

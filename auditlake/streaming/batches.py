@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auditlake.storage import path_exists
+
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
@@ -22,12 +24,9 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
 def read_table_or_empty(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
     """All committed batches of a batch-partitioned table (empty before the first batch)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(table_path)
-    except Exception as err:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(table_path)
 
 
 def earlier_batches(spark: SparkSession, table_path: str, schema: T.StructType, batch_id: int) -> DataFrame:

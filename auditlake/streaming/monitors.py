@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from auditlake.storage import path_exists
 from auditlake.streaming.requests import ARRIVALS_SCHEMA, SCORED_SCHEMA
 
 
@@ -95,12 +96,7 @@ def close_windows(spark: SparkSession, rows: DataFrame, aggregate: Callable[[Dat
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # nothing written there yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def monitor_windows(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:

@@ -105,6 +105,9 @@ def test_edge_bodies(spark):
         "density_text": (body(prior_crime_density="0.5"), None),
         "density_nan": (body(prior_crime_density="NaN"), "invalid:prior_crime_density"),
         "truncated": (body()[:30], "not_object"),
+        "single_quoted": (body().replace('"', "'"), "not_object"),
+        "one_single_quoted_name": (body().replace('"age"', "'age'"), "not_object"),
+        "apostrophe": (body(note="it's"), None),
         "array": ("[1, 2]", "not_object"),
         "empty": ("", "not_object"),
         "none": (None, "not_object"),
