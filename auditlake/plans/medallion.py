@@ -8,7 +8,7 @@ and reports read the stored layer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditlake import config as C
@@ -17,9 +17,9 @@ from auditlake.operators import profiling as prof
 from auditlake.operators.cleaning import silver_table
 from auditlake.plans import common
 from auditlake.plans.common import log, report, screenings
-from auditlake.sources.extracts import ingest_extracts
+from auditlake.sources.extracts import ingest_extracts, number_lines, read_export_files
 from auditlake.sources.tables import read_table
-from auditlake.storage import LayerStore, fresh_run_dir
+from auditlake.storage import LayerStore, fresh_run_dir, materialize
 
 KEY_NULL_COLUMNS = ["is_violent_recid", "v_decile_score", "age", "priors_count14", "race"]
 DESCRIBE_COLUMNS = ["age", "priors_count14", "prior_crime_density", "charge_severity_score"]
@@ -100,6 +100,18 @@ def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -
     return written
 
 
+def csv_folder_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """A folder of raw CSV export files -> bronze layer (valid lines) and quarantine (rejected lines)."""
+    store = _store(spark, "csv_folder_ingest", root)
+    lines = materialize(read_export_files(spark, folder), f"{store.root}/landed_lines")
+    return write_bronze(spark, store, number_lines(lines)).drop("line_no")
+
+
+def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first gold rows by id, to check a refresh by eye."""
+    return prof.preview_rows(common.gold(spark, data_dir), n=n)
+
+
 def extract_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines that cannot become bronze rows, with the reason."""
     _, rejects = ingest_extracts(read_table(spark, data_dir, "screening_extracts"))
@@ -157,6 +169,52 @@ def silver_merge_extract(spark: SparkSession, data_dir: str, root: str | None =
     return store.read("silver")
 
 
+def record_versions(silver: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Every version of every record: the silver row first, then export lines that changed something.
+
+    Lines of one file are compared with each other first.  That leaves out repeats, and what one
+    id sends over is then no more than its changes within files, plus one line per file.
+    """
+    values = [c for c in C.SILVER_COLUMNS if c != C.ID]
+    lines = bronze.filter(F.col(C.ID).isNotNull() & F.col(C.LABEL).isNotNull()
+                          & F.col(C.INCUMBENT_SCORE).between(C.SCORE_MIN, C.SCORE_MAX)).select(
+        *[F.col(c).cast(C.SILVER_TYPES[c]).alias(c) for c in C.SILVER_COLUMNS], "source_file", "line_no")
+    changed = _changes(lines, values, [C.ID, "source_file"], ["line_no"])
+    first = silver.filter(F.col(C.ID).isNotNull()).select(
+        *C.SILVER_COLUMNS, F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("int").alias("line_no"))
+    order = [F.asc_nulls_first("source_file"), F.asc_nulls_first("line_no")]
+    versions = _changes(first.unionByName(changed), values, [C.ID], order)
+    number = F.row_number().over(Window.partitionBy(C.ID).orderBy(*order)).cast("int")
+    return versions.select(C.ID, number.alias("version"), *values, "source_file", "line_no")
+
+
+def _changes(rows: DataFrame, values: list[str], keys: list[str], order: list) -> DataFrame:
+    """Rows that differ in any value from the row before them, and each key's first row."""
+    before = F.lag(F.struct(*values)).over(Window.partitionBy(*keys).orderBy(*order))
+    same = F.col("_before").isNotNull()
+    for c in values:
+        same &= F.col(c).eqNullSafe(F.col(f"_before.{c}"))
+    return rows.withColumn("_before", before).filter(~same).drop("_before")
+
+
+def silver_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The change history of every silver record across the exports.
+
+    With the same ``root``, a later run adds the versions that newer exports opened; if there
+    are none, it writes nothing.
+    """
+    store = _store(spark, "silver_history", root)
+    bronze, _ = ingest_extracts(read_table(spark, data_dir, "screening_extracts"))
+    found = record_versions(silver_table(screenings(spark, data_dir)), bronze)
+    if store.has("silver_history"):
+        known = store.read("silver_history")
+        added = materialize(found.join(known, [C.ID, "version"], "left_anti"), f"{store.root}/new_versions")
+        found = None if added.isEmpty() else known.unionByName(added)
+    if found is not None:
+        store.write(found, "silver_history")
+    last = F.max("version").over(Window.partitionBy(C.ID))
+    return store.read("silver_history").withColumn("is_current", F.col("version") == last)
+
 
 # ------------------------------------------------------------------------------
 # Reference SQL for the layer contents (DuckDB).
@@ -164,3 +222,5 @@ def silver_merge_extract(spark: SparkSession, data_dir: str, root: str | None =
 SILVER_BUILD_SQL = "WITH " + common.SILVER_CTE + "\nSELECT * FROM silver"
 
 GOLD_BUILD_SQL = "WITH " + common.GOLD_CTE + "\nSELECT * FROM gold"
+
+PREVIEW_ROWS_SQL = "WITH " + common.GOLD_CTE + "\nSELECT * FROM gold ORDER BY id NULLS LAST LIMIT 5"

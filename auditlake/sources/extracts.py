@@ -14,7 +14,7 @@ has one row per file and Spark broadcasts it when it is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions import trim_ws
@@ -56,6 +56,29 @@ FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"?+)*+)'
 MISSING_TOKENS = ("", "N/A")
 
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The text lines of all files in a folder, each with its place in the scan.
+
+    Several tasks may read one large file.  Only a line feed ends a line.  Places hold for
+    one scan: store the rows before using them twice.
+    """
+    return (spark.read.option("lineSep", "\n").text(folder)
+            .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"),
+                    (F.col("_metadata.file_block_start") == 0).alias("_from_start"),
+                    F.monotonically_increasing_id().alias("_place")))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Lines as ``(file_name, line_no, line)``, the form in which exports arrive as a table.
+
+    A file's first line, the header, has number 1.  All others have larger numbers, different
+    for each, which don't count lines, as no task knows how many another one has read.
+    """
+    firsts = lines.where("_from_start").groupBy("file_name").agg(F.min("_place").alias("_first"))
+    return lines.join(firsts, "file_name").select(
+        "file_name", F.when(F.col("_place") == F.col("_first"), 1).otherwise(F.col("_place") + 2).alias("line_no"), "line")
+
+
 def clean_line(line: Column) -> Column:
     """Drop a leading byte-order mark and a trailing carriage return."""
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")

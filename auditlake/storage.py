@@ -102,6 +102,10 @@ class LayerStore:
         audit.select([f.name for f in LOAD_AUDIT_SCHEMA]).write.mode("append").parquet(self.audit_path)
         return version
 
+    def has(self, layer: str) -> bool:
+        """Whether any write of ``layer`` was committed."""
+        return bool(self._committed(layer))
+
     def read(self, layer: str) -> DataFrame:
         """The current committed contents of ``layer``."""
         committed = self._committed(layer)
