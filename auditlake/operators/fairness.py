@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake import config as C
-from auditlake.functions import round_half_even, safe_rate
-from auditlake.operators.metrics import confusion_counts
+from auditlake.functions import round_half_even, safe_rate, sigmoid
+from auditlake.operators.metrics import confusion_counts, with_range
 
 
 def rate_columns(prefix: str = "", digits: int | None = None) -> list[Column]:
@@ -216,3 +216,37 @@ def outcome_rate_by_score(silver: DataFrame, score: str = C.INCUMBENT_SCORE,
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("n_positive"))
     return agg.select(group, score, "n", "n_positive",
                       safe_rate(F.col("n_positive"), F.col("n")).alias("observed_rate"))
+
+
+def equal_fpr_cutoffs(scored: DataFrame, target_fpr: float, group: str = C.GROUP, label: str = C.LABEL,
+                      tie: float = 1e-9, n_ranges: int = 256) -> DataFrame:
+    """Per group, the lowest cut-off on ``margin`` whose false-positive rate stays within ``target_fpr``.
+
+    Rows are first counted per group and margin.  The label-0 rows at or above a margin are a
+    running sum, split by score range as in ``exact_auc``, so that no task sorts a whole group.  The
+    highest margin that would exceed the target decides: all rows above it are flagged, but for
+    those within ``tie`` of it, which count as equal.  ``cutoff`` is a probability, NULL if no
+    row can be flagged.  Rates are 0.0 on a zero denominator.
+    """
+    y = F.col(label)
+    counts = scored.groupBy(F.col(group).alias("_g"), "margin").agg(
+        F.count("*").alias("n"), F.count_if(y == 0).alias("neg"), F.count_if(y == 1).alias("pos"))
+    ranged = with_range(counts, "margin", n_ranges, 10000)
+    per_range = ranged.groupBy("_g", "_r").agg(F.sum("neg").alias("_n"))
+    above = Window.partitionBy("_g").orderBy(F.desc("_r")).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_g")
+    offsets = per_range.select(
+        F.col("_g").alias("_og"), F.col("_r").alias("_or"), F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_above"),
+        F.sum("_n").over(whole).alias("_negatives"))
+    placed = ranged.join(offsets, F.col("_g").eqNullSafe(F.col("_og")) & (F.col("_r") == F.col("_or")))
+    inside = Window.partitionBy("_g", "_r").orderBy(F.desc("margin"))
+    rate = safe_rate(F.col("_above") + F.sum("neg").over(inside), F.col("_negatives"))
+    too_low = (placed.select("_g", "margin", rate.alias("_rate"))
+               .groupBy(F.col("_g").alias("_tg")).agg(F.max(F.when(F.col("_rate") > target_fpr, F.col("margin"))).alias("_stop")))
+    decided = counts.join(too_low, F.col("_g").eqNullSafe(F.col("_tg")))
+    flagged = F.col("_stop").isNull() | (F.col("margin") > F.col("_stop") + tie)
+    return decided.groupBy(F.col("_g").alias(group)).agg(
+        F.sum("n").alias("n"), F.lit(float(target_fpr)).alias("target_fpr"),
+        sigmoid(F.min(F.when(flagged, F.col("margin")))).alias("cutoff"),
+        safe_rate(F.sum(F.when(flagged, F.col("neg")).otherwise(0)), F.sum("neg")).alias("fpr"),
+        safe_rate(F.sum(F.when(flagged, 0).otherwise(F.col("pos"))), F.sum("pos")).alias("fnr"))

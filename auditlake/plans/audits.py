@@ -42,6 +42,18 @@ def fpr_disparity(spark: SparkSession, data_dir: str, model_id: str = MODEL,
     return fair.fpr_disparity(fixed_scores(spark, data_dir, model_id), baseline)
 
 
+def equal_fpr_cutoffs(spark: SparkSession, data_dir: str, model_id: str = MODEL,
+                      target_fpr: float | None = None) -> DataFrame:
+    """The cut-off that holds each group's false positives to the overall rate, and its missed cases.
+
+    ``target_fpr`` replaces the model's own rate over all rows.
+    """
+    scored = fixed_scores(spark, data_dir, model_id)
+    if target_fpr is None:
+        target_fpr = met.confusion_counts(scored, C.LABEL, "prediction").select(fair.rate_columns()[0]).first()[0]
+    return fair.equal_fpr_cutoffs(scored, target_fpr)
+
+
 def roc_auc(spark: SparkSession, data_dir: str, model_id: str = MODEL) -> DataFrame:
     """Exact ROC AUC of a fixed model over all model rows, ranked on the margin."""
     auc = met.exact_auc(fixed_scores(spark, data_dir, model_id), "margin", C.LABEL)
@@ -310,3 +322,24 @@ SELECT count(*) AS n_groups, max(fpr) - min(fpr) AS fpr_gap, max(fnr) - min(fnr)
   (SELECT race FROM r ORDER BY fnr DESC, race ASC NULLS LAST LIMIT 1) AS fnr_max_group,
   (SELECT race FROM r ORDER BY fnr ASC, race ASC NULLS LAST LIMIT 1) AS fnr_min_group
 FROM r"""
+
+EQUAL_FPR_CUTOFFS_SQL = "WITH " + common.fixed_scores_cte() + """,
+target AS (
+  SELECT count(*) FILTER (is_violent_recid = 0 AND prediction = 1)::DOUBLE
+         / count(*) FILTER (is_violent_recid = 0) AS rate
+  FROM scored),
+rates AS (
+  SELECT s.race, s.margin, s.is_violent_recid AS label,
+         coalesce(count(*) FILTER (s.is_violent_recid = 0) OVER (PARTITION BY s.race ORDER BY s.margin DESC)::DOUBLE
+                  / nullif(count(*) FILTER (s.is_violent_recid = 0) OVER (PARTITION BY s.race), 0), 0) AS rate
+  FROM scored s),
+stops AS (
+  SELECT r.race, max(r.margin) FILTER (r.rate > t.rate) AS stop FROM rates r CROSS JOIN target t GROUP BY r.race),
+flags AS (
+  SELECT r.*, s.stop IS NULL OR r.margin > s.stop + 1e-9 AS flagged
+  FROM rates r JOIN stops s ON r.race IS NOT DISTINCT FROM s.race)
+SELECT race, count(*) AS n, (SELECT rate FROM target) AS target_fpr,
+       1 / (1 + exp(-min(margin) FILTER (flagged))) AS cutoff,
+       coalesce(count(*) FILTER (flagged AND label = 0)::DOUBLE / nullif(count(*) FILTER (label = 0), 0), 0) AS fpr,
+       coalesce(count(*) FILTER (NOT flagged AND label = 1)::DOUBLE / nullif(count(*) FILTER (label = 1), 0), 0) AS fnr
+FROM flags GROUP BY race"""

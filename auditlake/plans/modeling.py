@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditlake import config as C
-from auditlake.functions import round_half_even
+from auditlake.functions import round_half_even, safe_rate
 from auditlake.operators import features as feat
 from auditlake.operators import fairness as fair
 from auditlake.operators import linear as lin
 from auditlake.operators import metrics as met
 from auditlake.operators import split as spl
 from auditlake.operators import training as tr
+from auditlake.operators.newton import fit_together
 from auditlake.plans import common
 from auditlake.plans.common import fixed_model, gold, log, report
 from auditlake.sources.requests import validated_requests
@@ -321,6 +322,45 @@ def trained_model_fairness_audit(spark: SparkSession, data_dir: str, root: str |
     return fair.fairness_report(lin.score(_test(rows), linear)).select("race", "n", "fpr", "fnr", "rank")
 
 
+#: Kinds of information that a model can do without, for finding out what drives a disparity.
+FEATURE_SETS = {
+    "none": (),
+    "age": ("age",),
+    "priors": ("priors_count14", "prior_crime_density", "high_prior_count"),
+    "juvenile": ("juv_fel_count", "juv_misd_count", "is_juvenile_offender"),
+    "charge": ("charge_severity_score",),
+    "sex": ("sex_binary",),
+}
+
+
+def disparity_drivers(spark: SparkSession, data_dir: str, group: str = "Amber",
+                      baseline: str = C.DEFAULT_BASELINE_GROUP, root: str | None = None) -> DataFrame:
+    """Refit the logistic model without each kind of information: accuracy and false positives by group."""
+    root = root or fresh_run_dir(spark, "disparity_drivers")
+    rows = stored_split(spark, data_dir, root)
+    scaler = sorted(spl.scaler_fit(_train(rows)).collect(), key=lambda r: r["position"])  # nine rows
+    train = weighted_train(rows).select(C.LABEL, "weight", *[
+        ((F.col(r["feature"]) - F.lit(r["mean"])) / F.lit(r["scale"])).alias(r["feature"]) for r in scaler])
+    fits = fit_together(materialize(train, f"{root}/standardized"), C.FEATURES, FEATURE_SETS, C.LABEL, "weight")
+
+    centers, scales = tuple(r["mean"] for r in scaler), tuple(r["scale"] for r in scaler)
+    margins = F.array(*[
+        F.struct(F.lit(name).alias("left_out"), lin.margin(lin.LinearModel(
+            name, tuple(C.FEATURES), centers, scales, tuple(map(float, w[1:])), float(w[0]))).alias("margin"))
+        for name, w in fits.items()])
+    scored = materialize(_test(rows).select(C.LABEL, C.GROUP, F.inline(margins)), f"{root}/scored")
+    clean = F.col(C.LABEL) == 0
+    flagged = F.when(F.col("margin") >= 0, 1.0).otherwise(0.0)
+    rates = scored.groupBy("left_out").agg(*[
+        F.coalesce(F.avg(F.when(clean & (F.col(C.GROUP) == g), flagged)), F.lit(0.0)).alias(name)
+        for name, g in (("group_fpr", group), ("baseline_fpr", baseline))])
+    auc = met.exact_auc(scored, "margin", C.LABEL, ["left_out"]).select("left_out", "roc_auc")
+    sets = spark.createDataFrame([(name,) for name in FEATURE_SETS], "left_out string")
+    return sets.join(auc, "left_out", "left").join(rates, "left_out", "left").fillna(0.0, ["group_fpr", "baseline_fpr"]).select(
+        "left_out", "roc_auc", "group_fpr", "baseline_fpr",
+        safe_rate(F.col("group_fpr"), F.col("baseline_fpr"), None).alias("fpr_ratio"))
+
+
 def reason_code_frequency(spark: SparkSession, data_dir: str, model_id: str = MODEL) -> DataFrame:
     """Per group, how often each feature is the first reason code of a high-risk row.
 

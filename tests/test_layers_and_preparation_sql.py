@@ -8,6 +8,7 @@ from tests.helpers import assert_matches_sql
 CASES = [
     (medallion, "silver_build", medallion.SILVER_BUILD_SQL),
     (medallion, "gold_build", medallion.GOLD_BUILD_SQL),
+    (medallion, "preview_rows", medallion.PREVIEW_ROWS_SQL),
     (modeling, "assemble_features", modeling.ASSEMBLE_FEATURES_SQL),
     (modeling, "stratified_split", modeling.STRATIFIED_SPLIT_SQL),
     (modeling, "split_summary", modeling.SPLIT_SUMMARY_SQL),
