@@ -13,13 +13,10 @@ Large groups of copies are not paired with each other, as only the groups matter
 
 * documents with equal shingle sets form one class, and only its smallest id is filed;
 * under each key, members are first compared with the smallest id alone;
-* under keys of up to ``SMALL_KEY`` members, all that are then still in different
-  components are compared with each other;
-* under larger keys, members are compared with several changing members of other
-  components, again and again until that links nothing more;
-* the members that are then still outside a large key's main component are compared
-  with all others, so that no link is missed.  The join that does this weighs the
-  signatures and set sizes of a pair first and puts out only pairs that may be similar.
+* keys whose members are then in several components are searched on.  Documents that such
+  keys connect form a family.  All its members outside its largest component are compared
+  with all its members, in blocks: a task counts the shingles that a few hundred documents
+  share with a few thousand others, and puts out only links between different components.
 """
 
 from __future__ import annotations
@@ -39,8 +36,8 @@ CHUNKS, CHUNK = 12, 6
 SYMBOLS = CHUNKS * CHUNK
 #: Signatures that differ in more symbols are not compared in full: five deviations above the mean at 0.8.
 FAR_SYMBOLS = 31
-#: Keys with more members than this are searched through representatives.
-SMALL_KEY, REPRESENTATIVES = 32, 3
+#: A family's blocks: so many documents or shingles on one side, and so many shingles on the other.
+BLOCK_DOCS, BLOCK_SHINGLES, OTHER_SHINGLES = 256, 1 << 15, 1 << 20
 
 _rng = np.random.default_rng(7)
 _XOR = _rng.integers(0, 2**63, SYMBOLS, dtype=np.uint64)
@@ -145,42 +142,90 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
             .mapInArrow(_similar(size, percent), "a bigint, b bigint"))
 
 
-def _across_components(met: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Pairs that share a key but are in different components; see the module's text for which."""
+def _shingle_sets(size: int):
+    """Add each text's sorted shingle hashes as bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in W.text_chunks(batches):
+            n = chunk.rows.num_rows
+            sets, text = W.distinct_by_text(*W.shingles_of(W.words_of(chunk, lower=True), size), n)
+            cuts = np.searchsorted(text, np.arange(n + 1)).astype(np.int32) * 8
+            blobs = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(cuts), pa.py_buffer(sets & _TOP)])
+            yield pa.record_batch([*chunk.rows.drop_columns("text").columns, blobs],
+                                  [*(c for c in chunk.rows.schema.names if c != "text"), "shingles"])
+    return run
+
+
+def _unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of a block and how many each document has."""
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in column]
+    return np.concatenate(sets), np.array([len(x) for x in sets])
+
+
+def _linked(percent: int):
+    def run(key: tuple, few: pa.Table, many: pa.Table) -> pa.Table:
+        found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        if few.num_rows and many.num_rows:
+            shingles, size = _unpack(few["shingles"])
+            known = W.distinct(shingles)
+            # One row per shingle, one column per document, and an empty row for all other shingles.
+            has = np.zeros((len(known) + 1, len(size)), np.float32)
+            has[np.searchsorted(known, shingles), np.repeat(np.arange(len(size)), size)] = 1
+            component = few["component"].to_numpy()
+            others, other_size = _unpack(many["shingles"])
+            other_component = many["component"].to_numpy()
+            row, ends = W.in_sorted(others, known), np.cumsum(other_size)
+            i = 0
+            while i < len(other_size):
+                begin = ends[i] - other_size[i]
+                j = max(i + 1, int(np.searchsorted(ends, begin + (1 << 14), "right")))
+                common = np.add.reduceat(has[row[begin:ends[j - 1]]], ends[i:j] - other_size[i:j] - begin).astype(np.int64)
+                union = size + other_size[i:j, None] - common
+                at, to = np.nonzero((100 * common >= percent * union) & (component != other_component[i:j, None]))
+                found_a.append(component[to])
+                found_b.append(other_component[i:j][at])
+                i = j
+        # Components are named after one of their documents: a link between two is one between those.
+        links = pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
+        return links.group_by(["a", "b"]).aggregate([])
+    return run
+
+
+def _still_apart(met: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
+                 percent: int) -> DataFrame:
+    """Links between components whose documents share a key, but were not compared with each other yet."""
     placed = (met.join(groups, F.col("doc_id") == F.col("node"), "left")
-              .select("key", "n", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    shuffled = [F.struct("component", F.xxhash64("doc_id", F.lit(turn * REPRESENTATIVES + i)).alias("order"), "doc_id")
-                for i in range(REPRESENTATIVES)]
-    # Representatives come from the components with the smallest and the largest name.
-    chosen = F.array(*[end(x) for x in shuffled for end in (F.min, F.max)])
-    open_keys = (placed.groupBy("key").agg(chosen.alias("chosen"), F.min("component").alias("x"),
-                                           F.max("component").alias("y")).where("x != y").select("key", "chosen"))
-    placed = tables.stored(placed.join(open_keys, "key"), "open-keys")
-    large = (placed.where(F.col("n") > SMALL_KEY).select("doc_id", F.explode(
-                F.filter("chosen", lambda x: x["component"] != F.col("component"))).alias("other"))
-             .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")))
-    if turn:
-        return large
-    small = placed.where(F.col("n") <= SMALL_KEY).select("key", "doc_id", "component")
-    pairs = small.toDF("key", "a", "ca").join(small.toDF("key", "b", "cb"), "key").where("a < b AND ca != cb")
-    return large.union(pairs.select("a", "b"))
-
-
-def _still_apart(met: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a large key, are in different components and may be similar."""
-    placed = (met.where(F.col("n") > SMALL_KEY).join(groups, F.col("doc_id") == F.col("node"), "left")
               .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    parts = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
-    open_keys = (parts.groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
-                                          F.count("*").alias("parts")).where("parts > 1").select("key", "main"))
-    placed = tables.stored(placed.join(open_keys, "key")
-                           .join(classes.select("doc_id", "n_shingles", "signature"), "doc_id")
-                           .select("key", "doc_id", "component", "n_shingles", "signature", "main"), "open-keys")
-    outside = placed.where("component != main").drop("main").toDF("key", "a", "ca", "size_a", "sig_a")
-    others = placed.toDF("key", "b", "cb", "size_b", "sig_b", "main")
-    pairs = outside.join(others, (outside["key"] == others["key"]) & F.expr("ca != cb AND (cb = main OR a < b)")
-                         & _may_be_similar(percent))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    open_keys = (placed.groupBy("key").agg(F.min("doc_id").alias("first"), F.min("component").alias("x"),
+                                           F.max("component").alias("y")).where("x != y").select("key", "first"))
+    placed = tables.stored(placed.join(open_keys, "key").select("first", "doc_id", "component").distinct(), "open-keys")
+    families = connected_components(placed.select("first", "doc_id")).toDF("node", "family")
+    members = (placed.select("doc_id", "component").distinct().join(classes.select("doc_id", "n_shingles"), "doc_id")
+               .join(families, F.col("doc_id") == F.col("node"), "left")
+               .select("doc_id", "component", "n_shingles", F.coalesce("family", "doc_id").alias("family")))
+    members = tables.stored(members, "families")
+
+    parts = members.groupBy("family", "component").agg(F.sum("n_shingles").alias("size"), F.count("*").alias("docs"))
+    plan = parts.groupBy("family").agg(
+        F.max(F.struct("size", "docs", "component")).alias("main"), F.sum("size").alias("size"), F.sum("docs").alias("docs"))
+    blocks = F.greatest(F.ceil((F.col("size") - F.col("main.size")) / BLOCK_SHINGLES),
+                        F.ceil((F.col("docs") - F.col("main.docs")) / BLOCK_DOCS)).cast("int")
+    plan = plan.select("family", F.col("main.component").alias("main"), blocks.alias("blocks"),
+                       F.ceil(F.col("size") / OTHER_SHINGLES).cast("int").alias("parts"))
+    sets = docs.select("doc_id", "text").join(members.drop("n_shingles").join(plan, "family"), "doc_id")
+    sets = tables.stored(sets.select("text", "doc_id", "component", "family", "main", "blocks", "parts").mapInArrow(
+        _shingle_sets(size), "doc_id bigint, component bigint, family bigint, main bigint, blocks int, parts int, "
+        "shingles binary"), "shingle-sets")
+
+    def dealt(into: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(into)).cast("int")
+
+    def every(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+    few = sets.where("component != main").select("family", dealt("blocks").alias("block"), every("parts").alias("part"),
+                                                 "component", "shingles")
+    many = sets.select("family", every("blocks").alias("block"), dealt("parts").alias("part"), "component", "shingles")
+    place = ["family", "block", "part"]
+    return few.groupBy(place).cogroup(many.groupBy(place)).applyInArrow(_linked(percent), "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -206,16 +251,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                                      classes, docs, shingle_words, percent), "links")
     groups = connected_components(links)
 
-    met = met.where("n > 2")
-    turn, searching = 0, True
-    while searching:
-        more = tables.stored(_confirmed(_across_components(met, groups, turn), classes, docs, shingle_words, percent),
-                             "links")
-        turn, searching = turn + 1, not more.isEmpty()
-        if searching:
-            links = links.union(more)
-            groups = connected_components(links)
-    more = _confirmed(_still_apart(met, groups, classes, percent), classes, docs, shingle_words, percent)
+    more = _still_apart(met.where("n > 2"), groups, classes, docs, shingle_words, percent)
     groups = connected_components(links.union(more))
 
     named = (classes.select(*same, F.col("doc_id").alias("first_id"))
