@@ -26,13 +26,14 @@ def _glob(data_dir: str, name: str) -> str:
     return table_path(data_dir, name).replace(".parquet", "*.parquet")
 
 
-def answer_requests(spark: SparkSession, data_dir: str, source: str, root: str, model_id: str = MODEL,
+def answer_requests(spark: SparkSession, data_dir: str, source: str, root: str, model_id: str | None = MODEL,
                     max_files_per_trigger: int | None = None) -> str:
     """Run the answering stream over ``source`` until it is drained; returns the output folder.
 
-    The model comes from the model table under ``data_dir``.
+    The model comes from the model table under ``data_dir``; without a ``model_id``,
+    requests are only validated.
     """
-    model = fixed_model(spark, data_dir, model_id)
+    model = fixed_model(spark, data_dir, model_id) if model_id else None
     out = f"{root}/answers"
     q = rs.start_answering(spark, source, model, out, f"{root}/checkpoints/answers",
                            max_files_per_trigger=max_files_per_trigger)
@@ -56,14 +57,14 @@ def request_risk_monitor(spark: SparkSession, data_dir: str, model_id: str = MOD
     out = answer_requests(spark, data_dir, _glob(data_dir, "risk_requests"), root, model_id)
     sink = f"{root}/monitors/risk_by_client_hour"
     mon.start_risk_monitor(spark, out, sink, f"{root}/checkpoints/risk_monitor").awaitTermination()
-    return mon.close_windows(spark, mon.on_time(rs.answered(spark, out)), mon.risk_by_client_hour,
-                             ["client_id", "window_start"], sink)
+    parts = mon.close_windows(spark, mon.on_time(rs.answered(spark, out)), mon.risk_parts, mon.RISK_PARTS, sink)
+    return mon.risk_by_client_hour(parts)
 
 
 def rejection_rate_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Share of requests rejected by validation per 15-minute arrival window, by reason class."""
     root = root or fresh_run_dir(spark, "rejection_rate_windows")
-    out = answer_requests(spark, data_dir, _glob(data_dir, "risk_requests"), root, MODEL)
+    out = answer_requests(spark, data_dir, _glob(data_dir, "risk_requests"), root, None)
     sink = f"{root}/monitors/rejections"
     mon.start_rejection_monitor(spark, out, sink, f"{root}/checkpoints/rejections").awaitTermination()
     return mon.close_windows(spark, rs.arrivals(spark, out), mon.rejections_by_window,

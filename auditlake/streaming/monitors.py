@@ -31,13 +31,25 @@ def on_time(rows: DataFrame, allowance: str = "2 hours") -> DataFrame:
                        & (F.col("received_at") <= F.col("sent_at") + F.expr(f"INTERVAL {allowance}")))
 
 
-def risk_by_client_hour(rows: DataFrame) -> DataFrame:
-    """Valid requests, high-risk count and mean probability per client and hour of sending."""
-    return rows.groupBy("client_id", F.window("sent_at", "1 hour")).agg(
+#: What tells one partial count of the risk monitor from another.
+RISK_PARTS = ["client_id", "window_start", "arrived"]
+
+
+def risk_parts(rows: DataFrame) -> DataFrame:
+    """Valid requests per client, hour of sending and hour of arrival: partial counts and sums."""
+    sent_hour = F.timestamp_seconds(F.floor(F.unix_seconds("sent_at") / 3600) * 3600)
+    return rows.groupBy("client_id", sent_hour.alias("window_start"), F.window("received_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("prediction") == 1).alias("n_high"),
-        F.avg("probability").alias("mean_probability")
-    ).select("client_id", F.col("window.start").alias("window_start"), "n_requests", "n_high",
-             "mean_probability")
+        F.sum("probability").alias("total_probability")
+    ).select("client_id", "window_start", F.col("window.start").alias("arrived"), "n_requests", "n_high",
+             "total_probability")
+
+
+def risk_by_client_hour(parts: DataFrame) -> DataFrame:
+    """Valid requests, high-risk count and mean probability per client and hour of sending."""
+    n = F.sum("n_requests")
+    return parts.groupBy("client_id", "window_start").agg(
+        n.alias("n_requests"), F.sum("n_high").alias("n_high"), (F.sum("total_probability") / n).alias("mean_probability"))
 
 
 def rejections_by_window(rows: DataFrame, width: str = "15 minutes") -> DataFrame:
@@ -59,16 +71,15 @@ def _start(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
 
 
 def start_risk_monitor(spark: SparkSession, answers: str, out: str, checkpoint: str,
-                       allowance: str = "2 hours", clock_skew: str = "10 minutes") -> StreamingQuery:
-    """Hourly risk per client over answered requests; late requests are dropped.
+                       allowance: str = "2 hours", delay: str = "10 minutes") -> StreamingQuery:
+    """Partial counts for the hourly risk per client; ``risk_by_client_hour`` adds them up.
 
-    The watermark trails the newest sending time by the lateness allowance
-    plus the largest clock skew, so a window is emitted only once no
-    on-time request can still fall into it.
+    Time passes by arrival, which the service's own clock tells.  A client's clock can then
+    close nothing: a request dated a year ahead counts in its own hour and changes no other.
+    A part is final once arrivals are ``delay`` past its hour.
     """
     rows = spark.readStream.schema(_with_batch(SCORED_SCHEMA)).parquet(f"{answers}/scored")
-    watermarked = on_time(rows, allowance).withWatermark("sent_at", f"{allowance} {clock_skew}")
-    return _start(risk_by_client_hour(watermarked), out, checkpoint)
+    return _start(risk_parts(on_time(rows, allowance).withWatermark("received_at", delay)), out, checkpoint)
 
 
 def start_rejection_monitor(spark: SparkSession, answers: str, out: str, checkpoint: str,

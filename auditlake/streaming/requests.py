@@ -51,9 +51,12 @@ def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def answer_batch(spark: SparkSession, batch: DataFrame, batch_id: int, model: lin.LinearModel,
+def answer_batch(spark: SparkSession, batch: DataFrame, batch_id: int, model: lin.LinearModel | None,
                  out: str) -> None:
-    """Process one micro-batch; rerunning the same batch id rewrites the same output."""
+    """Process one micro-batch; rerunning the same batch id rewrites the same output.
+
+    Without a model, requests are only validated.
+    """
     answered = earlier_batches(spark, f"{out}/arrivals", ARRIVALS_SCHEMA, batch_id).select("request_id")
     fresh = first_arrivals(batch.select(*[f.name for f in REQUEST_SCHEMA]))
     fresh = fresh.join(answered, "request_id", "left_anti")
@@ -61,12 +64,14 @@ def answer_batch(spark: SparkSession, batch: DataFrame, batch_id: int, model: li
     write_batch(checked.select(*[f.name for f in ARRIVALS_SCHEMA]), f"{out}/arrivals", batch_id)
     stored = spark.read.schema(ARRIVALS_SCHEMA).parquet(f"{out}/arrivals/batch_id={batch_id}")
     write_batch(stored.filter(F.col("error").isNotNull()), f"{out}/quarantine", batch_id)
+    if model is None:
+        return
     scored = lin.score(stored.filter(F.col("error").isNull()), model)
     write_batch(scored.select("request_id", "client_id", "sent_at", "received_at", "probability",
                               *response_fields(scored)), f"{out}/scored", batch_id)
 
 
-def start_answering(spark: SparkSession, source: str, model: lin.LinearModel, out: str,
+def start_answering(spark: SparkSession, source: str, model: lin.LinearModel | None, out: str,
                     checkpoint: str, available_now: bool = True,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the answering stream; progress lives in ``checkpoint`` so a restart resumes exactly."""

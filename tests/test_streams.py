@@ -81,8 +81,13 @@ def test_risk_monitor_matches_plain_aggregation(spark, answered_run):
     _, _, out, root = answered_run
     sink = f"{root}/risk_monitor"
     mon.start_risk_monitor(spark, out, sink, f"{root}/ck_risk").awaitTermination()
-    got = mon.close_windows(spark, mon.on_time(rs.answered(spark, out)), mon.risk_by_client_hour,
-                            ["client_id", "window_start"], sink)
+    # The stream itself has put out all but the last arrival hours, and none of them twice.
+    emitted = spark.read.parquet(sink)
+    total = mon.on_time(rs.answered(spark, out)).count()
+    assert total * 0.9 < emitted.agg(F.sum("n_requests")).first()[0] < total
+    assert emitted.count() == emitted.select(mon.RISK_PARTS).distinct().count()
+    parts = mon.close_windows(spark, mon.on_time(rs.answered(spark, out)), mon.risk_parts, mon.RISK_PARTS, sink)
+    got = mon.risk_by_client_hour(parts)
     assert got.count() == got.select("client_id", "window_start").distinct().count()
     rows = rs.answered(spark, out).toPandas()
     rows = rows[rows.sent_at.notna() & (rows.received_at <= rows.sent_at + pd.Timedelta(hours=2))]
@@ -94,6 +99,23 @@ def test_risk_monitor_matches_plain_aggregation(spark, answered_run):
     assert_same_rows(got.collect(), want)
 
 
+def test_a_clock_far_ahead_changes_no_other_window(spark):
+    root = tempfile.mkdtemp(prefix="ahead-", dir="/tmp")
+    # Made-up answers: the second batch's request is on time; one in the first is dated a year ahead.
+    batches = [[("2026-02-01 10:05:00", "2026-02-01 10:05:01"), ("2027-02-01 10:00:00", "2026-02-01 10:06:00")],
+               [("2026-02-01 10:50:00", "2026-02-01 12:30:00")], [("2026-02-03 08:00:00", "2026-02-03 08:00:01")]]
+    for i, rows in enumerate(batches):
+        made = spark.createDataFrame([(f"r{i}{k}", 5, *r, 0.25, 0.25, 0, "Low Risk") for k, r in enumerate(rows)],
+                                     "request_id string, client_id bigint, sent_at string, received_at string, "
+                                     "probability double, risk_score double, prediction int, risk_label string")
+        made = made.withColumns({c: F.col(c).cast("timestamp") for c in ("sent_at", "received_at")})
+        made.write.parquet(f"{root}/scored/batch_id={i}")
+        mon.start_risk_monitor(spark, root, f"{root}/out", f"{root}/ck").awaitTermination()
+    emitted = mon.risk_by_client_hour(spark.read.parquet(f"{root}/out"))
+    assert sorted((str(r.window_start), r.n_requests) for r in emitted.collect()) == [
+        ("2026-02-01 10:00:00", 2), ("2027-02-01 10:00:00", 1)]
+
+
 def test_rejection_windows_match_plain_aggregation(spark, answered_run):
     _, _, out, root = answered_run
     sink = f"{root}/rejections"
