@@ -142,11 +142,12 @@ def to_bronze(valid: DataFrame) -> DataFrame:
     """Typed bronze rows from valid lines: source file, line number and the 25 named fields.
 
     Three projections (raw field, clean text, typed value) so each field is
-    trimmed, unquoted and parsed once.
+    trimmed, unquoted and parsed once.  Spark may filter on a field before it
+    leaves out lines with too few, so a field that isn't there is NULL.
     """
     n = len(BRONZE_NAMES)
     raw = valid.select(F.col("file_name").alias("source_file"), "line_no",
-                       *[trim_ws(F.element_at("fields", i + 1)).alias(f"_r{i}") for i in range(n)])
+                       *[trim_ws(F.try_element_at("fields", F.lit(i + 1))).alias(f"_r{i}") for i in range(n)])
     text = raw.select("source_file", "line_no",
                       *[field_value(F.col(f"_r{i}")).alias(f"_x{i}") for i in range(n)])
     cols = []

@@ -70,6 +70,13 @@ def test_history_equals_plain_python(spark, sf0001, history):
     assert sorted(map(str, map(tuple, history[1].collect()))) == sorted(map(str, want))
 
 
+def test_history_of_odd_rows(spark, odd):
+    bronze, _ = ingest_extracts(spark.read.parquet(f"{odd}/screening_extracts.parquet"))
+    silver = [r for r in medallion.silver_build(spark, odd).collect() if r["id"] is not None]
+    got = medallion.silver_history(spark, odd).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, history_by_hand(silver, bronze.collect())))
+
+
 def test_current_versions_are_the_merged_layer(spark, sf0001, history):
     current = history[1].where("is_current").select(*C.SILVER_COLUMNS)
     merged = medallion.silver_merge_extract(spark, sf0001).where("id IS NOT NULL").select(*C.SILVER_COLUMNS)
