@@ -38,8 +38,9 @@ def reply_examples(conversations: DataFrame, trained_role: str = "assistant") ->
     train on, but no turn is lost.
 
     Turns are ordered by ``turn``, then role and text.  NULL roles and texts count as
-    empty.  Repeated rows are repeated turns.  The contexts of one conversation
-    together grow with the square of its length.
+    empty.  Repeated rows are repeated turns.  An empty table gives no rows.  The
+    contexts of one conversation together grow with the square of its length, but a
+    task holds only one of them at a time.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
@@ -48,15 +49,15 @@ def reply_examples(conversations: DataFrame, trained_role: str = "assistant") ->
         escaped(t["text"]).alias("body"), (t["role"] == trained_role).alias("trained"))).alias("parts"))
     parts = parts.select("conv_id", "parts", F.transform(
         "parts", lambda p: F.concat(p["head"], p["body"], F.lit(CLOSE))).alias("written"))
-    examples = F.filter(F.transform("parts", lambda p, i: F.struct(
-        (i + 1).alias("example"),
-        F.when(p["trained"], F.concat(F.array_join(F.slice("written", F.lit(1), i), ""), p["head"])).alias("context"),
+    # Only heads and replies are exploded; each context is put together in its own row, so a task holds one at a time.
+    replies = F.filter(F.transform("parts", lambda p, i: F.struct(
+        i.alias("before"), F.when(p["trained"], p["head"]).alias("head"),
         F.when(p["trained"], p["body"]).alias("target"))), lambda e: e["target"].isNotNull())
-    rest = F.array(F.struct((F.size("parts") + 1).alias("example"), F.array_join("written", "").alias("context"),
-                            F.lit(None).cast("string").alias("target")))
-    rows = F.when(F.element_at("parts", -1)["trained"], examples).otherwise(F.concat(examples, rest))
-    exploded = parts.select("conv_id", F.posexplode(rows).alias("at", "row"))
-    return exploded.select("conv_id", (F.col("at") + 1).alias("example"), "row.context", "row.target")
+    rest = F.array(F.struct(F.size("parts").alias("before"), F.lit("").alias("head"), F.lit(None).cast("string").alias("target")))
+    rows = F.when(F.element_at("parts", -1)["trained"], replies).otherwise(F.concat(replies, rest))
+    exploded = parts.select("conv_id", "written", F.posexplode(rows).alias("at", "row"))
+    context = F.concat(F.array_join(F.slice("written", F.lit(1), F.col("row.before")), ""), "row.head")
+    return exploded.select("conv_id", (F.col("at") + 1).alias("example"), context.alias("context"), "row.target")
 
 
 def read_turns(formatted: Column) -> Column:
