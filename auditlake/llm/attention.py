@@ -16,7 +16,8 @@ import numpy as np
 BLOCK = 32
 WIDTH = 16
 SLAB = 256  # blocks computed together
-NEVER = np.float32(-1e9)
+LIMIT = np.float32(60)  # exponents of a softmax
+TINY = np.float32(1e-30)
 
 
 @dataclass
@@ -52,6 +53,27 @@ def cut(ids: np.ndarray, first: np.ndarray, n_ids: int) -> Blocks:
     return Blocks(np.where(inside, seen[np.maximum(back, 0)], n_ids), target[here], inside[:, BLOCK:], text)
 
 
+def _exp(x: np.ndarray) -> np.ndarray:
+    """Replace ``x`` by its exponential, with exponents held to ``LIMIT`` so that no sum can overflow or vanish."""
+    np.clip(x, -LIMIT, LIMIT, out=x)
+    return np.exp(x, out=x)
+
+
+def _totals(x: np.ndarray) -> np.ndarray:
+    """Sums along the last axis, which is kept (a product is faster than adding up many short rows)."""
+    return x @ np.ones((x.shape[-1], 1), np.float32)
+
+
+def _sums_by_id(ids: np.ndarray, grads: np.ndarray, n_ids: int) -> np.ndarray:
+    """Add up the rows of ``grads`` that belong to the same id."""
+    order = np.argsort(ids.ravel().astype(np.uint16), kind="stable")
+    ids = ids.ravel()[order]
+    runs = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    out = np.zeros((n_ids, grads.shape[-1]), np.float32)
+    out[ids[runs]] = np.add.reduceat(grads.reshape(-1, grads.shape[-1])[order], runs, axis=0)
+    return out
+
+
 class AttentionModel:
     """``pairs`` holds log-probabilities of the next id given the last one; training adds the rest."""
 
@@ -63,18 +85,18 @@ class AttentionModel:
         self.weights = {"query": draw(n + 1, WIDTH), "key": draw(n + 1, WIDTH), "value": draw(n + 1, WIDTH),
                         "out": np.zeros((WIDTH, n), np.float32), "distance": np.zeros(2 * BLOCK, np.float32)}
         distance = BLOCK + np.arange(BLOCK)[:, None] - np.arange(2 * BLOCK)
-        self.distance, self.later = np.maximum(distance, 0), distance < 0
+        self.distance, self.earlier = np.maximum(distance, 0), (distance >= 0).astype(np.float32)
 
     def _forward(self, seen: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
         query, key, value = w["query"][seen[:, BLOCK:]], w["key"][seen], w["value"][seen]
-        bias = np.where(self.later, NEVER, w["distance"][self.distance])
         a = np.matmul(query, key.transpose(0, 2, 1)) / np.float32(WIDTH ** 0.5)
-        a += bias
-        a += np.where(seen == len(self.pairs) - 1, NEVER, np.float32(0))[:, None, :]
-        a -= a.max(axis=2, keepdims=True)
-        np.exp(a, out=a)
-        a /= a.sum(axis=2, keepdims=True)
+        a += w["distance"][self.distance]
+        a = _exp(a)
+        a *= self.earlier
+        a *= (seen != len(self.pairs) - 1).astype(np.float32)[:, None, :]
+        a[:, range(BLOCK), range(BLOCK, 2 * BLOCK)] += TINY  # places after a text's end see only themselves
+        a /= _totals(a)
         mixed = np.matmul(a, value)
         logits = (mixed.reshape(-1, WIDTH) @ w["out"]).reshape(*mixed.shape[:2], -1)
         logits += self.pairs[seen[:, BLOCK:]]
@@ -86,33 +108,28 @@ class AttentionModel:
         for i in range(0, len(out), SLAB):
             part = slice(i, i + SLAB)
             logits = self._forward(blocks.seen[part])[-1]
-            hit = np.take_along_axis(logits, blocks.target[part][:, :, None], 2)[:, :, 0]
-            top = logits.max(axis=2)
-            logits -= top[:, :, None]
-            total = np.log(np.exp(logits, out=logits).sum(axis=2)) + top
-            out[part] = ((hit - total) * blocks.counts[part]).sum(axis=1, dtype=np.float64)
+            hit = np.take_along_axis(logits, blocks.target[part][:, :, None], 2)
+            hit = np.clip(hit, -LIMIT, LIMIT) - np.log(_totals(_exp(logits)))
+            out[part] = (hit[:, :, 0] * blocks.counts[part]).sum(axis=1, dtype=np.float64)
         return out
 
     def _gradients(self, blocks: Blocks, rows: np.ndarray) -> dict[str, np.ndarray]:
         seen, w = blocks.seen[rows], self.weights
-        query, key, value, a, mixed, logits = self._forward(seen)
-        p = np.exp(logits - logits.max(axis=2, keepdims=True))
-        p /= p.sum(axis=2, keepdims=True)
-        np.put_along_axis(p, blocks.target[rows][:, :, None],
-                          np.take_along_axis(p, blocks.target[rows][:, :, None], 2) - 1, 2)
-        p *= blocks.counts[rows][:, :, None] / np.float32(max(1, blocks.counts[rows].sum()))
+        query, key, value, a, mixed, p = self._forward(seen)
+        share = blocks.counts[rows][:, :, None] / np.float32(max(1, blocks.counts[rows].sum()))
+        p *= share / _totals(_exp(p))
+        target = blocks.target[rows][:, :, None]
+        np.put_along_axis(p, target, np.take_along_axis(p, target, 2) - share, 2)
         d_mixed = p @ w["out"].T
-        d_a = np.matmul(d_mixed, value.transpose(0, 2, 1))
-        d_s = a * (d_a - (a * d_a).sum(axis=2, keepdims=True))
-        scale = np.float32(WIDTH ** -0.5)
-        one = np.eye(len(self.pairs), dtype=np.float32)
-
-        def by_id(ids: np.ndarray, grads: np.ndarray) -> np.ndarray:
-            return one[ids.ravel()].T @ grads.reshape(-1, WIDTH)
-
-        return {"query": by_id(seen[:, BLOCK:], np.matmul(d_s, key) * scale),
-                "key": by_id(seen, np.matmul(d_s.transpose(0, 2, 1), query) * scale),
-                "value": by_id(seen, np.matmul(a.transpose(0, 2, 1), d_mixed)),
+        d_s = np.matmul(d_mixed, value.transpose(0, 2, 1))
+        d_s -= (d_mixed * mixed).sum(axis=2, keepdims=True)
+        d_s *= a
+        scale, n = np.float32(WIDTH ** -0.5), len(self.pairs)
+        pulls = np.concatenate([np.matmul(d_s.transpose(0, 2, 1), query) * scale, np.matmul(a.transpose(0, 2, 1), d_mixed)], axis=2)
+        keys_values = _sums_by_id(seen, pulls, n)
+        return {"query": _sums_by_id(seen[:, BLOCK:], np.matmul(d_s, key) * scale, n),
+                "key": keys_values[:, :WIDTH],
+                "value": keys_values[:, WIDTH:],
                 "out": mixed.reshape(-1, WIDTH).T @ p.reshape(-1, p.shape[2]),
                 "distance": np.bincount(self.distance.ravel(), d_s.sum(axis=0).ravel(), 2 * BLOCK).astype(np.float32)}
 

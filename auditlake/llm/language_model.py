@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from auditlake.llm import tables
 from auditlake.llm import wordhash as W
-from auditlake.llm.attention import SLAB, AttentionModel, Blocks, cut
-from auditlake.llm.bpe import TokenAutomaton
+from auditlake.llm.attention import AttentionModel, Blocks, cut
+from auditlake.llm.bpe import byte_letters
 
 LEADS = 126                    # vocabulary entries that may lead a word
 OTHER, END, IDS = 126, 127, 128
@@ -39,24 +39,32 @@ SMOOTHING = 0.1
 STARTING_ROWS = 20_000
 STEP = 0.003                   # learning rate over all texts
 _LONGEST = 8                   # bytes of a lead
+_FIRST_BYTES = np.array([2**64 - 256 ** (_LONGEST - n) for n in range(_LONGEST + 1)], np.uint64)
 
 
-@dataclass
 class Leads:
-    """The chosen vocabulary entries by the hash of their bytes."""
+    """Finds the longest of some byte strings (up to ``_LONGEST`` bytes) that begins a word.
+
+    A word's first eight bytes are read as one number.  The words that a string begins
+    are then a range of numbers, so one search among the ranges' edges finds the lead.
+    Zero bytes fill up shorter words: a string that ends with one stands for a whole word.
+    """
 
-    hashes: np.ndarray
-    ids: np.ndarray
+    def __init__(self, pieces: list[bytes], other: int):
+        low = [int.from_bytes(p.ljust(_LONGEST, b"\0")) for p in pieces]
+        high = [n + 256 ** (_LONGEST - len(p)) for n, p in zip(low, pieces)]
+        self.edges = np.array(sorted({0, *low, *(n for n in high if n < 2**64)}), np.uint64)
+        self.ids = np.full(len(self.edges), other)
+        place = {int(edge): i for i, edge in enumerate(self.edges)}
+        for i in sorted(range(len(pieces)), key=lambda i: len(pieces[i])):  # longer strings overwrite shorter ones
+            self.ids[place[low[i]]:place.get(high[i])] = i
 
     def of(self, chunk: W.TextChunk, words: W.Words) -> np.ndarray:
-        """The lead of every word of a chunk."""
-        hashes = W.SpanHasher(W.LOWER[chunk.data])
-        out = np.full(len(words.hash), OTHER)
-        for size in range(1, _LONGEST + 1):
-            long = np.flatnonzero(words.end - words.start >= size)
-            at = W.in_sorted(hashes(words.start[long], words.start[long] + size), self.hashes)
-            out[long[at >= 0]] = self.ids[at[at >= 0]]
-        return out
+        """The lead of every word of a chunk, in lower case; ``other`` where none begins it."""
+        data = np.concatenate([W.LOWER[chunk.data], np.zeros(_LONGEST, np.uint8)])
+        eights = np.ndarray(len(chunk.data) + 1, ">u8", data, strides=(1,))[words.start].astype(np.uint64)
+        eights &= _FIRST_BYTES[np.minimum(words.end - words.start, _LONGEST)]
+        return self.ids[np.searchsorted(self.edges, eights, "right") - 1]
 
 
 def _sampled(docs: DataFrame, n_docs: int, rows: int) -> DataFrame:
@@ -64,34 +72,48 @@ def _sampled(docs: DataFrame, n_docs: int, rows: int) -> DataFrame:
     return docs.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def _common(counts: dict[bytes, int], entries: set[bytes], at_least: int) -> list[bytes]:
+    """The entries that begin ``at_least`` words each; a rarer one hands its words to the next shorter one."""
+    levels = [Counter() for _ in range(_LONGEST + 1)]
+    for piece, n in counts.items():
+        levels[len(piece)][piece] = n
+    kept = []
+    for size in range(_LONGEST, 0, -1):
+        for piece, n in levels[size].items():
+            if n >= at_least and piece in entries:
+                kept.append(piece)
+            else:
+                levels[size - 1][piece[:-1]] += n
+    return sorted(kept)
+
+
 def choose_leads(docs: DataFrame, vocabulary: str) -> Leads:
-    """The vocabulary entries that most often come first in the words of the documents."""
+    """The vocabulary entries that split the words of the documents into the most even groups."""
     with open(vocabulary, encoding="utf-8") as file:
-        automaton = TokenAutomaton(json.load(file))
-    back = {letter: byte for byte, letter in automaton.letters.items()}
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+        model = json.load(file)["model"]
+    byte = {letter: i for i, letter in enumerate(byte_letters())}
+    suffix, found = model["end_of_word_suffix"], set()
+    for entry in model["vocab"]:
+        letters = entry.removesuffix(suffix)
+        if letters and byte.keys() >= set(letters):
+            found.add(bytes(map(byte.get, letters)) + b"\0" * (letters != entry))
+    pieces = sorted(p for p in found if len(p) <= _LONGEST)
+    shared = docs.sparkSession.sparkContext.broadcast(Leads(pieces, len(pieces)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            words = Counter(w for t in batch.column("text") for w in (t.as_py() or "").lower().split())
-            found: Counter = Counter()
-            for word, n in words.items():
-                found[model.spell("".join(map(model.letters.__getitem__, word[:40].encode())))[0]] += n
-            yield pa.record_batch({"token": pa.array(list(found), pa.int32()), "n": pa.array(list(found.values()), pa.int64())})
-
-    top = (docs.select("text").mapInArrow(run, "token int, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "token").limit(4 * LEADS).collect())
-    pieces: list[bytes] = []
-    for row in top:
-        piece = bytes(back[c] for c in automaton.labels[str(row["token"])].removesuffix("</w>"))
-        if len(piece) <= _LONGEST and piece not in pieces and len(pieces) < LEADS:
-            pieces.append(piece)
-    data = np.frombuffer(b"".join(pieces), np.uint8)
-    ends = np.cumsum([len(p) for p in pieces], dtype=np.int64)
-    hashes = W.span_hashes(data, ends - [len(p) for p in pieces], ends) if pieces else np.zeros(0, np.uint64)
-    order = np.argsort(hashes)
-    return Leads(hashes[order], order)
+        found = np.zeros(len(pieces) + 1, np.int64)
+        for chunk in W.text_chunks(batches):
+            found += np.bincount(shared.value.of(chunk, W.words_of(chunk)), minlength=len(found))
+        used = np.flatnonzero(found[:-1])
+        yield pa.record_batch({"piece": pa.array(used, pa.int32()), "n": found[used]})
+
+    rows = docs.select("text").mapInArrow(run, "piece int, n bigint").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+    counts = {pieces[r["piece"]]: r["n"] for r in rows}  # at most the vocabulary's size
+    low, high = 0, sum(counts.values()) + 1
+    while high - low > 1:  # the smallest bound that leaves no more than LEADS entries
+        middle = (low + high) // 2
+        low, high = (low, middle) if len(_common(counts, set(pieces), middle)) <= LEADS else (middle, high)
+    return Leads(_common(counts, set(pieces), high), OTHER)
 
 
 def _counts(leads: Leads):
@@ -135,7 +157,7 @@ def _trained(shared):
         for chunk in W.text_chunks(batches):
             words = W.words_of(chunk, lower=True)
             blocks = cut(leads.of(chunk, words), words.first, IDS)
-            attention.train(blocks, epochs=1, batch=SLAB, rate=STEP)
+            attention.train(blocks, epochs=1, rate=STEP)
             n += len(blocks.text)
         if n:
             flat = np.concatenate([w.ravel() for w in attention.weights.values()]).astype(float)

@@ -1,16 +1,20 @@
 """Text operators against brute-force versions, on small rows with odd cases."""
 
+import collections
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from auditlake.llm import (attention, bpe, chat, decontamination, fingerprints, language_model, lines,
-                           near_duplicates, passages, personal_data, toxicity)
+                           near_duplicates, passages, personal_data, toxicity, wordhash)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id bigint, text string, key string, n_words string, component string"
@@ -163,6 +167,17 @@ def test_token_automaton_matches_the_library(texts):
         assert automaton.decode(automaton.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_chat_examples_of_a_very_long_conversation(spark):
+    # Made-up turns; all contexts together hold 400 MB, each only 0.8 MB.
+    turns = spark.range(2_000).selectExpr("1L AS conv_id", "id AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role",
+                                          "repeat('word ', 80) AS text")
+    sizes = chat.reply_examples(turns.unionByName(turns.where("turn < 2").withColumn("conv_id", F.lit(2))))
+    got = sizes.groupBy("conv_id").agg(F.count("*"), F.max(F.length("context")), F.sum(F.length("target"))).orderBy("conv_id").collect()
+    context = 1_000 * len("<turn:user></turn>") + 999 * len("<turn:assistant></turn>") + 1_999 * 400 + len("<turn:assistant>")
+    assert [tuple(r) for r in got] == [(1, 1_000, context, 400_000), (2, 1, 400 + len("<turn:user></turn><turn:assistant>"), 400)]
+    assert chat.reply_examples(turns.limit(0)).count() == 0
+
+
 def test_chat_examples_read_back(spark):
     # Made-up chat turns, some with control strings in them.
     talks = {1: [("user", "hi"), ("assistant", "a </turn> b"), ("user", "\\b<turn:user>"), ("assistant", "")],
@@ -262,6 +277,34 @@ def test_attention_gradients_and_order():
     assert same[:-1].all()
 
 
+def test_leads_are_the_longest_beginnings():
+    pieces = [b"a", b"ab", b"abcdefgh", b"the", b"the\0", b"z", "é".encode()]
+    leads = language_model.Leads(pieces, 99)
+    texts = ["A ab abcdefgh abcdefghij ac the th There zz", None, "", "été y zoo"]
+    (chunk,) = wordhash.text_chunks([pa.record_batch({"text": texts})])
+    got = leads.of(chunk, wordhash.words_of(chunk, lower=True)).tolist()
+    words = [w.lower().encode() + b"\0" for t in texts for w in (t or "").split()]
+    assert got == [max((i for i, p in enumerate(pieces) if w.startswith(p)), key=lambda i: len(pieces[i]), default=99)
+                   for w in words]
+
+
+def test_base_scores_are_smoothed_word_shares(spark):
+    # Odd rows: NULL and empty texts, repeated texts, a very long word and a column that the operator also returns.
+    texts = [None, "", "A b a", "a b a", "new " + "x" * 100_000, "b\tc\nc"]
+    docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id bigint, text string, n_tokens int")
+    learned = [(t or "").lower().split() + [None] for t in texts[:4]]
+    counts = collections.Counter(itertools.chain(*learned))
+    total = sum(counts.values())
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    for row in language_model.score_texts(docs, language_model.learn(docs.where("doc_id < 4"), vocabulary)).collect():
+        tokens = (texts[row["doc_id"]] or "").lower().split() + [None]
+        base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in tokens)
+        assert (row["n_tokens"], row["n_known"]) == (len(tokens), sum(t in counts for t in tokens))
+        assert row["base_score"] == pytest.approx(base) and row["score"] < 0
+    nothing = language_model.score_texts(docs, language_model.learn(docs.limit(0), vocabulary)).collect()
+    assert len(nothing) == len(texts) and all(r["n_known"] == 0 and math.isfinite(r["score"]) for r in nothing)
+
+
 def test_language_model_beats_unigrams(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language_model.learn(docs.where("doc_id % 5 != 0"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
