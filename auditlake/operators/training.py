@@ -11,6 +11,7 @@ run log (parameters and metrics as maps).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -36,7 +37,7 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
-def training_layout(df: DataFrame, key: str = C.ID, partitions: int = 16) -> DataFrame:
+def training_layout(df: DataFrame, key: str | Sequence[str] = C.ID, partitions: int = 16) -> DataFrame:
     """Lay a training input out by a hash of its key, in key order within each partition.
 
     MLlib draws bootstrap samples and initial states per partition, so the same
@@ -44,7 +45,30 @@ def training_layout(df: DataFrame, key: str = C.ID, partitions: int = 16) -> Dat
     number of partitions is a setting of the fit, like the seed: it depends on
     neither the data's size nor the cluster.  Raise it for large inputs.
     """
-    return df.repartition(partitions, key).sortWithinPartitions(key)
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+
+def training_profiles(train: DataFrame, features: Sequence[str], label: str, weight_col: str | None = None,
+                      shares: int = 1, key: str = C.ID) -> DataFrame:
+    """Training rows that agree in features, label and weight, as one row with their total ``weight``.
+
+    A weighted fit gives the same model for such a row as for the rows it stands for.  The
+    features are whole years, counts and flags, so profiles grow in number far more slowly
+    than rows do, and a fit that passes over its input hundreds of times reads much less.
+    Features of any other kind just stay one row each.
+
+    A fit that draws rows at random would draw all rows of a profile together.  With
+    ``shares`` above 1 each profile is divided by a hash of ``key`` into up to that many
+    rows, which are drawn independently.
+    """
+    given = F.lit(1.0) if weight_col is None else F.col(weight_col).cast("double")
+    share = F.pmod(F.xxhash64(key), F.lit(shares)).cast("int") if shares > 1 else F.lit(0)
+    rows = train.select(*features, F.col(label).cast("double").alias(label), given.alias("_each"), share.alias("_share"))
+    same = [*features, label, "_each", "_share"]
+    # Multiplied, not added up: the total doesn't depend on the order of the rows.
+    profiles = rows.groupBy(*same).agg(F.count(F.lit(1)).alias("_n")).withColumn("weight", F.col("_each") * F.col("_n"))
+    return training_layout(profiles, same).select(*features, label, "weight")
 
 
 def _double_literal(x: float) -> str:
@@ -74,11 +98,11 @@ def fit_logistic(train: DataFrame, scaler: DataFrame, weight_col: str = "weight"
     stages = [
         SQLTransformer(statement=scaler_statement(scaler_rows)),
         VectorAssembler(inputCols=[f"z_{f}" for f in features], outputCol="z"),
-        LogisticRegression(featuresCol="z", labelCol=label, weightCol=weight_col,
+        LogisticRegression(featuresCol="z", labelCol=label, weightCol="weight",
                            regParam=1.0 / weight_sum, elasticNetParam=0.0, standardization=False,
                            fitIntercept=True, maxIter=max_iter, tol=tol),
     ]
-    return Pipeline(stages=stages).fit(training_layout(train.withColumn(label, F.col(label).cast("double"))))
+    return Pipeline(stages=stages).fit(training_profiles(train, features, label, weight_col))
 
 
 def logistic_as_linear(model: PipelineModel, scaler: DataFrame,

@@ -94,3 +94,15 @@ def test_explanations_add_up_to_the_trained_margin(spark, sf0001):
     coefs = {r.term: r.coefficient for r in modeling.train_logistic(spark, sf0001, root=other).collect()}
     base = long.select("base_value").first()[0]
     assert set(coefs) == {"intercept", *C.FEATURES} and abs(base - coefs["intercept"]) < 1e-6
+
+
+def test_equal_rows_are_trained_on_as_one(spark):
+    profiles = [(30, 0, 0), (30, 0, 1), (41, 2, 0), (41, 2, 1)]
+    rows = spark.createDataFrame([(i, *profiles[i % 4], 0.5 if i % 2 else 2.0) for i in range(4000)],
+                                 "id bigint, age int, priors int, y int, w double")
+    one = tr.training_profiles(rows, ["age", "priors"], "y", "w")
+    assert sorted(map(tuple, one.collect())) == [(30, 0, 0.0, 2000.0), (30, 0, 1.0, 500.0),
+                                                 (41, 2, 0.0, 2000.0), (41, 2, 1.0, 500.0)]
+    # Divided for random draws: no row is lost, and a profile has no more rows than shares.
+    many = tr.training_profiles(rows, ["age", "priors"], "y", "w", shares=16).toPandas()
+    assert len(many) == 64 and many.weight.sum() == 5000.0
