@@ -125,19 +125,20 @@ def coefficient_table(spark: SparkSession, model: LinearModel) -> DataFrame:
 def fit_random_forest(train: DataFrame, weight_col: str = "weight", label: str = C.LABEL,
                       features: list[str] = C.FEATURES, num_trees: int = 200, max_depth: int = 10,
                       seed: int = C.SPLIT_SEED, max_bins: int = 128,
-                      min_leaf_rows: int = 5) -> PipelineModel:
+                      min_leaf_rows: int = 5, shares: int = 16) -> PipelineModel:
     """Class-weighted random forest on unscaled features (sqrt of the features tried per split).
 
     Leaves keep at least ``min_leaf_rows`` rows: on these noisy labels fully
     grown depth-10 trees memorize the training rows and rank held-out rows
-    barely better than chance.
+    barely better than chance.  Each tree draws its rows with replacement; rows
+    with equal features are drawn in up to ``shares`` lots.
     """
     stages = [VectorAssembler(inputCols=features, outputCol="x"),
-              RandomForestClassifier(featuresCol="x", labelCol=label, weightCol=weight_col,
+              RandomForestClassifier(featuresCol="x", labelCol=label, weightCol="weight",
                                      numTrees=num_trees, maxDepth=max_depth,
                                      featureSubsetStrategy="sqrt", seed=seed, maxBins=max_bins,
                                      minInstancesPerNode=min_leaf_rows)]
-    return Pipeline(stages=stages).fit(training_layout(train.withColumn(label, F.col(label).cast("double"))))
+    return Pipeline(stages=stages).fit(training_profiles(train, features, label, weight_col, shares))
 
 
 def fit_gradient_boosting(train: DataFrame, label: str = C.LABEL, features: list[str] = C.FEATURES,
