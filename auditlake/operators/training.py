@@ -153,11 +153,15 @@ def fit_gradient_boosting(train: DataFrame, label: str = C.LABEL, features: list
     sequential; MLlib checkpoints every 10 rounds to the session's checkpoint folder
     so the lineage stays short.
     """
+    # A profile weighs as much as it has rows, so the leaf minimum is a weight, given as a share of
+    # all rows.  Half a row less keeps rounding from refusing a leaf of exactly that many.
+    least = (min_leaf_rows - 0.5) / max(train.count(), 1)
+    splits = least < 0.5  # with fewer rows than two leaves need, a tree is a single leaf
     stages = [VectorAssembler(inputCols=features, outputCol="x"),
-              GBTClassifier(featuresCol="x", labelCol=label, maxIter=rounds, stepSize=step,
-                            maxDepth=max_depth, seed=seed, maxBins=max_bins, checkpointInterval=10,
-                            minInstancesPerNode=min_leaf_rows)]
-    return Pipeline(stages=stages).fit(training_layout(train.withColumn(label, F.col(label).cast("double"))))
+              GBTClassifier(featuresCol="x", labelCol=label, weightCol="weight", maxIter=rounds, stepSize=step,
+                            maxDepth=max_depth if splits else 0, seed=seed, maxBins=max_bins, checkpointInterval=10,
+                            minWeightFractionPerNode=least if splits else 0.0)]
+    return Pipeline(stages=stages).fit(training_profiles(train, features, label))
 
 
 def positive_probability(model: PipelineModel, df: DataFrame) -> DataFrame:

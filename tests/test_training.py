@@ -3,6 +3,9 @@
 import tempfile
 
 import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from auditlake import config as C
@@ -106,3 +109,23 @@ def test_equal_rows_are_trained_on_as_one(spark):
     # Divided for random draws: no row is lost, and a profile has no more rows than shares.
     many = tr.training_profiles(rows, ["age", "priors"], "y", "w", shares=16).toPandas()
     assert len(many) == 64 and many.weight.sum() == 5000.0
+
+
+def test_boosting_on_profiles_equals_boosting_on_rows(spark):
+    rng = np.random.default_rng(3)
+    age, priors = rng.integers(18, 40, 3000), rng.integers(0, 6, 3000)
+    y = (rng.random(3000) < 0.1 + 0.1 * priors + 0.01 * (40 - age)).astype(int)
+    rows = spark.createDataFrame([(i, int(a), int(p), int(v)) for i, (a, p, v) in enumerate(zip(age, priors, y))],
+                                 "id bigint, age int, priors int, y int")
+    features = ["age", "priors"]
+    got = tr.fit_gradient_boosting(rows, "y", features, rounds=5)
+    plain = GBTClassifier(featuresCol="x", labelCol="y", maxIter=5, stepSize=0.1, maxDepth=4, seed=C.SPLIT_SEED,
+                          maxBins=128, minInstancesPerNode=100)
+    want = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="x"), plain]).fit(rows)
+    both = (tr.positive_probability(got, rows).select("id", F.col("probability_1").alias("a"))
+            .join(tr.positive_probability(want, rows).select("id", F.col("probability_1").alias("b")), "id"))
+    assert both.agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0] < 1e-9
+    # Two leaves of 100 rows each need 200 rows.
+    for n, depth in ((199, 0), (200, 1)):
+        half = spark.createDataFrame([(i, int(i >= 100), 0, int(i >= 100)) for i in range(n)], rows.schema)
+        assert tr.fit_gradient_boosting(half, "y", features, rounds=1).stages[-1].trees[0].depth == depth
