@@ -59,7 +59,10 @@ class TokenAutomaton:
         self.labels |= {i: token for token, i in self.special.items()}
         self.inner = {t: i for t, i in vocabulary.items() if not t.endswith(suffix)}
         self.final = {t.removesuffix(suffix): i for t, i in vocabulary.items() if t.endswith(suffix)}
-        self.longest = max(map(len, self.inner | self.final))
+        self.reach: dict[str, int] = {}   # first three letters -> length of the longest inner token
+        for token in self.inner:
+            if len(token) > 2:
+                self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
         self.letters = dict(enumerate(byte_letters()))
 
         n = max(vocabulary.values()) + 1
@@ -105,45 +108,58 @@ class TokenAutomaton:
             self.arcs[key] = known
         return known
 
-    def _longest(self, word: str, at: int, below: int) -> tuple[int, int]:
-        """The longest token that starts at ``at`` and is shorter than ``below``: id and end, or -1."""
-        n = len(word)
-        for end in range(min(n, at + below - 1), at, -1):
-            token = (self.final if end == n else self.inner).get(word[at:end])
-            if token is not None:
-                return token, end
-        return -1, at
-
     def spell(self, word: str) -> list[int]:
         """The accepted token sequence of a word (in byte letters).
 
         Tries long tokens first.  Every prefix has only one accepted spelling, so
         a position found to lead nowhere is never tried again.
         """
-        path: list[tuple[int, int]] = []   # token, start
+        inner, reach, arcs, leads_to = self.inner, self.reach, self.arcs, self.leads_to
+        path: list[int] = []     # tokens
+        starts: list[int] = []   # and where each begins
         dead: set[int] = set()
-        at, limit = 0, self.longest + 1
-        while at < len(word):
-            token, end = self._longest(word, at, limit)
-            if token < 0:
+        n, at, state = len(word), 0, 0
+        end = n
+        while at < n:
+            # The longest token that starts here and goes no further than ``end``.
+            token = self.final.get(word[at:]) if end == n else None
+            if token is None:
+                end = min(end, n - 1, at + reach.get(word[at:at + 3], 2))
+                while end > at:
+                    token = inner.get(word[at:end])
+                    if token is not None:
+                        break
+                    end -= 1
+            if token is None:
                 if not path:
                     raise ValueError("the vocabulary lacks a byte")
                 dead.add(at)
-                limit, at = at - path[-1][1], path.pop()[1]
-            elif end in dead or not self.has_arc(self.leads_to[path[-1][0]] if path else 0, token):
-                limit = end - at
+                end, at = at - 1, starts.pop()
+                path.pop()
+                state = leads_to[path[-1]] if path else 0
+                continue
+            known = end not in dead and arcs.get(state << 20 | token)
+            if known is None:
+                known = self.has_arc(state, token)
+            if known:
+                path.append(token)
+                starts.append(at)
+                at, end, state = end, n, leads_to[token]
             else:
-                path.append((token, at))
-                at, limit = end, self.longest + 1
-        return [token for token, _ in path]
+                end -= 1
+        return path
 
     def _encoded(self, word: str) -> str:
         """Ids of a run without white space."""
         if len(self.words) >= REMEMBERED:
             self.words.clear()
-        # Each capital sigma becomes the plain small one, wherever it stands.
-        lower = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        ids = " ".join([self.pieces.get(p) or self._spelled(p) for p in _PIECES.findall(lower)])
+        if word.isascii():
+            lower = word.lower()
+        else:
+            # Each capital sigma becomes the plain small one, wherever it stands.
+            lower = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        pieces = [lower] if lower.isalpha() and lower.isascii() else _PIECES.findall(lower)
+        ids = " ".join([self.pieces.get(p) or self._spelled(p) for p in pieces])
         if len(word) < 100:
             self.words[word] = ids
         return ids
@@ -151,7 +167,10 @@ class TokenAutomaton:
     def _spelled(self, piece: str) -> str:
         if len(self.pieces) >= REMEMBERED:
             self.pieces.clear()
-        ids = " ".join(map(str, self.spell("".join(map(self.letters.__getitem__, piece.encode())))))
+        # Printable ASCII stands for itself.
+        plain = piece.isascii() and piece.isprintable()
+        letters = piece if plain else "".join(map(self.letters.__getitem__, piece.encode()))
+        ids = " ".join(map(str, self.spell(letters)))
         if len(piece) < 100:
             self.pieces[piece] = ids
         return ids
