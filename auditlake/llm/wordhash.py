@@ -22,7 +22,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are hashed in chunks of about this many bytes; one longer text makes a chunk of its own.
-CHUNK_BYTES = 1 << 20
+#: Hashing takes about 60 times a chunk's size, and a worker process keeps much of that between tasks.
+CHUNK_BYTES = 1 << 18
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -46,7 +47,7 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     # Rounded up to a power of two so that a few cached arrays serve all chunks.
-    return _powers(base, 1 << max(20, (size - 1).bit_length()))
+    return _powers(base, 1 << max(18, (size - 1).bit_length()))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -106,6 +107,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
             j = max(i + 1, min(j, batch.num_rows))
             yield TextChunk(batch.slice(i, j - i), data[offsets[i]: offsets[j]], offsets[i: j + 1] - offsets[i])
             i = j
+    pa.default_memory_pool().release_unused()  # the worker process may go on to other tasks
 
 
 @dataclass

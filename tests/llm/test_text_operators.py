@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -167,6 +168,20 @@ def test_token_automaton_matches_the_library(texts):
         assert automaton.decode(automaton.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_sketching_takes_little_memory():
+    # Made-up texts of 4 MB in all.
+    rng = random.Random(6)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(300)) for _ in range(2_000)]
+    batch = pa.record_batch({"doc_id": pa.array(range(2_000), pa.int64()), "text": texts})
+    wordhash._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in near_duplicates._sketches(5)([batch])) == 2_000
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_chat_examples_of_a_very_long_conversation(spark):
     # Made-up turns; all contexts together hold 400 MB, each only 0.8 MB.
     turns = spark.range(2_000).selectExpr("1L AS conv_id", "id AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role",
