@@ -59,13 +59,17 @@ class TokenAutomaton:
         self.labels |= {i: token for token, i in self.special.items()}
         self.inner = {t: i for t, i in vocabulary.items() if not t.endswith(suffix)}
         self.final = {t.removesuffix(suffix): i for t, i in vocabulary.items() if t.endswith(suffix)}
-        self.reach: dict[str, int] = {}   # first three letters -> length of the longest inner token
-        for token in self.inner:
-            if len(token) > 2:
-                self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
         self.letters = dict(enumerate(byte_letters()))
 
         n = max(vocabulary.values()) + 1
+        self.longest: dict[str, int] = {}  # beginning of an inner token -> longest inner token that it starts with
+        self.shorter, self.size = [-1] * n, [0] * n  # inner token -> the next shorter one it starts with, its letters
+        for token, i in self.inner.items():
+            before = -1
+            for end in range(1, len(token) + 1):
+                self.shorter[i] = before
+                before = self.longest[token[:end]] = self.inner.get(token[:end], before)
+            self.size[i] = len(token)
         self.leads_to = [0] * n          # token -> state
         self.born, self.left = [-1] * n, [-1] * n
         self.copied_from, self.lost = [-1], [-1]  # state -> state it copies, token it lost
@@ -114,39 +118,48 @@ class TokenAutomaton:
         Tries long tokens first.  Every prefix has only one accepted spelling, so
         a position found to lead nowhere is never tried again.
         """
-        inner, reach, arcs, leads_to = self.inner, self.reach, self.arcs, self.leads_to
-        path: list[int] = []     # tokens
-        starts: list[int] = []   # and where each begins
+        longest, shorter, sizes = self.longest.get, self.shorter, self.size
+        final, arcs, has_arc, leads_to = self.final.get, self.arcs.get, self.has_arc, self.leads_to
+        path: list[int] = []
         dead: set[int] = set()
-        n, at, state = len(word), 0, 0
-        end = n
-        while at < n:
-            # The longest token that starts here and goes no further than ``end``.
-            token = self.final.get(word[at:]) if end == n else None
-            if token is None:
-                end = min(end, n - 1, at + reach.get(word[at:at + 3], 2))
-                while end > at:
-                    token = inner.get(word[at:end])
-                    if token is not None:
-                        break
-                    end -= 1
+        body, last = word[:-1], len(word) - 1  # only a final token reads the last letter
+        at = state = 0
+        while at <= last:
+            token = final(word[at:])
+            if token is not None:
+                known = arcs(state << 20 | token)
+                if known or known is None and has_arc(state, token):
+                    path.append(token)
+                    break
+            end = at + 3  # most tokens are about that long
+            token = longest(body[at:end])
             if token is None:
-                if not path:
-                    raise ValueError("the vocabulary lacks a byte")
-                dead.add(at)
-                end, at = at - 1, starts.pop()
-                path.pop()
-                state = leads_to[path[-1]] if path else 0
-                continue
-            known = end not in dead and arcs.get(state << 20 | token)
-            if known is None:
-                known = self.has_arc(state, token)
-            if known:
-                path.append(token)
-                starts.append(at)
-                at, end, state = end, n, leads_to[token]
+                token = longest(body[at:at + 2])
+                if token is None:
+                    token = longest(body[at:at + 1], -1)
             else:
-                end -= 1
+                while end < last:
+                    end += 1
+                    more = longest(body[at:end])
+                    if more is None:
+                        break
+                    token = more
+            while True:
+                if token < 0:
+                    if not path:
+                        raise ValueError("the vocabulary lacks a byte")
+                    dead.add(at)
+                    token = path.pop()
+                    at -= sizes[token]
+                    state = leads_to[path[-1]] if path else 0
+                elif at + sizes[token] not in dead:
+                    known = arcs(state << 20 | token)
+                    if known or known is None and has_arc(state, token):
+                        break
+                token = shorter[token]
+            path.append(token)
+            at += sizes[token]
+            state = leads_to[token]
         return path
 
     def _encoded(self, word: str) -> str:

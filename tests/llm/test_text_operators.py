@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import itertools
+import json
 import math
 import os
 import random
@@ -168,6 +169,23 @@ def test_token_automaton_matches_the_library(texts):
         assert automaton.decode(automaton.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_spelling_reads_few_parts_of_a_word():
+    class Read(str):
+        parts = 0
+
+        def __getitem__(self, key):
+            Read.parts += 1
+            return Read(super().__getitem__(key))
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        automaton = bpe.TokenAutomaton(json.load(file))
+    # Made-up words of syllables that also begin very long tokens.
+    rng = random.Random(4)
+    words = ["".join(rng.choice(["ent", "con", "int", "pro", "sch", "ing", "tion"]) for _ in range(6)) for _ in range(300)]
+    tokens = sum(len(automaton.spell(Read(w))) for w in words)
+    assert Read.parts < 6 * tokens
+
+
 def test_sketching_takes_little_memory():
     # Made-up texts of 4 MB in all.
     rng = random.Random(6)
